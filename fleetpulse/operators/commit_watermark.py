@@ -26,7 +26,7 @@ COMMIT = "committed_at"
 
 
 def commit_watermarks(
-    valid: DataFrame,
+    rows: DataFrame,
     delay_s: int = WATERMARK_DELAY_S,
     prior_max: Column | None = None,
     bucket: str = "1 hour",
@@ -34,10 +34,11 @@ def commit_watermarks(
     """One row per commit: ``committed_at``, ``batch_max`` (largest event time
     in the commit) and ``watermark`` (NULL when nothing came before).
 
-    ``valid`` holds rows that pass the drop rules, with a timestamp
-    ``event_time``. ``prior_max`` is the largest event time already seen."""
+    ``rows`` holds every row of the commits, with a timestamp ``event_time``
+    that is NULL for rows failing a drop rule. ``prior_max`` is the largest
+    event time already seen."""
     per_commit = (
-        valid.groupBy(COMMIT)
+        rows.groupBy(COMMIT)
         .agg(F.max("event_time").alias("batch_max"))
         .withColumn("_bucket", F.window(COMMIT, bucket).start)
     )
@@ -76,19 +77,20 @@ def judge_rows(
     earliest-committed valid copy of its key, which silver keeps unless it is
     late; later copies are late too, since the watermark never falls)."""
     marked = bronze.withColumn("valid", passes_drop_rules(rules))
-    typed = typed_readings(marked, COMMIT)
-    valid = typed.where(F.col("valid"))
-    marks = commit_watermarks(valid, delay_s, prior_max)
-    judged = valid.join(marks.select(COMMIT, "watermark"), COMMIT, "left").withColumn(
+    typed = typed_readings(marked, COMMIT).withColumn(
+        "event_time", F.when(F.col("valid"), F.col("event_time"))
+    )
+    # Every commit gets a watermark, even one holding only invalid rows.
+    marks = commit_watermarks(typed, delay_s, prior_max).select(COMMIT, "watermark")
+    with_marks = typed.join(marks, COMMIT, "left")
+    valid = with_marks.where(F.col("valid")).withColumn(
         "late", F.coalesce(F.col("event_time") <= F.col("watermark"), F.lit(False))
     )
     key = Window.partitionBy("device_id", "event_time").orderBy(*first_copy_order())
-    judged = judged.withColumn("first_copy", F.row_number().over(key) == 1)
+    judged = valid.withColumn("first_copy", F.row_number().over(key) == 1)
     # Invalid rows skip the key window: their NULL keys would all meet in one task.
     invalid = (
-        typed.where(~F.col("valid"))
-        .withColumn("event_time", F.lit(None).cast("timestamp"))
-        .withColumn("watermark", F.lit(None).cast("timestamp"))
+        with_marks.where(~F.col("valid"))
         .withColumn("late", F.lit(False))
         .withColumn("first_copy", F.lit(False))
     )
