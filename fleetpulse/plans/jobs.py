@@ -268,3 +268,42 @@ def as_datetime(value: str) -> dt.datetime:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("annotations", "F")]
+
+
+# --- stream jobs ---------------------------------------------------------------------
+
+
+def bronze_to_gold_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the continuous job over ``<folder>/sensor_bronze.parquet`` until all
+    input is processed, in a fresh folder under the checkpoint folder, and
+    return each pipeline table's final row count."""
+    from fleetpulse.session import new_run_folder
+    from fleetpulse.streaming import pipeline
+
+    layout = pipeline.PipelineLayout(new_run_folder(_session(spark), "bronze_to_gold"))
+    bronze = pipeline.read_bronze_stream(spark, folder, glob="sensor_bronze.parquet")
+    pipeline.run_pipeline(spark, bronze, layout, trigger="availableNow")
+    return pipeline.table_counts(spark, layout)
+
+
+def landing_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream ``<folder>/landing_records.parquet`` through validation into a
+    fresh bronze table and return the accepted rows."""
+    from fleetpulse.constants import READING_FIELDS
+    from fleetpulse.session import new_run_folder
+    from fleetpulse.streaming import ingest
+
+    layout = ingest.IngestLayout(new_run_folder(_session(spark), "landing_to_bronze"))
+    source = ingest.read_landing_stream(spark, folder, glob="landing_records.parquet")
+    ingest.start_ingest(source, layout, "availableNow").awaitTermination()
+    return ingest.read_bronze_table(spark, layout).select("record_id", *READING_FIELDS)
+
+
+def dashboard_refresh(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """All five dashboard datasets in one refresh; one row per dataset with
+    its row count (the datasets themselves come from ``dashboard_datasets``)."""
+    from fleetpulse.plans.dashboard import dashboard_datasets, refresh_summary
+
+    s = silver_rows(spark, folder)
+    datasets = dashboard_datasets(s, gold.minute_aggregates(s), gold.anomalies(s), report_clock(spark, as_of))
+    return refresh_summary(datasets)

@@ -49,7 +49,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     Stream checkpoints, pipeline tables and materialized intermediates go
     below it, so every executor and a restarted driver can reach them.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
+        "spark.checkpoint.dir", None
+    )
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
@@ -62,9 +64,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def set_checkpoint_dir_if_unset(spark: SparkSession, folder: str) -> str:
     """Use ``folder`` as the checkpoint folder unless the session already names one."""
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current
-    spark.conf.set("spark.checkpoint.dir", folder)
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        pass
     spark.sparkContext.setCheckpointDir(folder)
+    try:
+        spark.conf.set("spark.checkpoint.dir", folder)
+    except Exception:  # core settings may be read-only at runtime; the context keeps it
+        pass
     return folder
+
+
+def new_run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one job run under the checkpoint folder. A local
+    session without a checkpoint folder gets a private temporary one."""
+    import tempfile
+    import uuid
+
+    try:
+        root = checkpoint_root(spark)
+    except RuntimeError:
+        if not spark.sparkContext.master.startswith("local"):
+            raise
+        root = set_checkpoint_dir_if_unset(spark, tempfile.mkdtemp(prefix="fleetpulse-"))
+    return f"{root.rstrip('/')}/fleetpulse/{name}-{uuid.uuid4().hex[:12]}"
