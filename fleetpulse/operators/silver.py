@@ -10,7 +10,8 @@ from fleetpulse.functions import epoch_to_timestamp, lag_ms
 from fleetpulse.operators.expectations import SILVER_RULES, Rule, apply_drop_rules
 
 # Columns that order copies of one reading: first commit wins, and the
-# payload breaks ties so reruns pick the same survivor.
+# payload breaks ties so reruns pick the same survivor, preferring filled
+# fields over NULLs.
 _TIEBREAK = ("reading_value", "site", "sensor_type", "unit", "status")
 
 
@@ -28,7 +29,7 @@ def typed_readings(bronze: DataFrame, clock: str | Column = "committed_at") -> D
 
 
 def first_copy_order() -> list[Column]:
-    return [F.col("ingestion_time").asc()] + [F.col(c).asc_nulls_first() for c in _TIEBREAK]
+    return [F.col("ingestion_time").asc()] + [F.col(c).asc_nulls_last() for c in _TIEBREAK]
 
 
 def keep_first_copy(df: DataFrame, keys: tuple[str, ...] = ("device_id", "event_time")) -> DataFrame:

@@ -15,7 +15,8 @@ valid AS (
     WHERE device_id IS NOT NULL AND event_time IS NOT NULL AND NOT isnan(event_time)
 ),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY device_id, event_time ORDER BY committed_at) AS rn
+    SELECT *, row_number() OVER (PARTITION BY device_id, event_time
+                                 ORDER BY committed_at, reading_value, site, sensor_type, unit, status NULLS LAST) AS rn
     FROM valid
 ),
 silver AS (
