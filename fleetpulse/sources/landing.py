@@ -50,14 +50,14 @@ def parse_records(landing: DataFrame, body: str = "body") -> DataFrame:
     and ``_t_<field>`` (the JSON type of each reading field)."""
     text = F.col(body)
     trimmed = F.trim(text, F.lit(" \t\r\n"))
-    parsed = F.try_parse_json(text)
+    df = landing.withColumn("_p", F.try_parse_json(text))
     # try_parse_json stops after the first value; a body must also end where that object ends.
     one_object = (
-        F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+        F.coalesce(F.schema_of_variant("_p").startswith("OBJECT"), F.lit(False))
         & trimmed.startswith("{")
         & trimmed.endswith("}")
     )
-    df = landing.withColumn("_v", F.when(one_object, parsed))
+    df = df.withColumn("_v", F.when(one_object, F.col("_p"))).drop("_p")
     df = df.withColumn("_keys", F.when(F.col("_v").isNotNull(), F.json_object_keys(text)))
     for field in READING_FIELDS:
         df = df.withColumn(f"_t_{field}", _field_type(field))
@@ -111,9 +111,12 @@ def ingest_validate(landing: DataFrame) -> DataFrame:
     return validate_records(landing).select("record_id", "reason")
 
 
-def split_records(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted readings, quarantined records with their reason)."""
-    judged = validate_records(landing)
+def split_records(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted readings, quarantined records with their reason) from the
+    output of ``validate_records``.
+
+    Pass a persisted ``judged``: a filter on ``reason`` would otherwise be
+    pushed below the projection and re-parse each body once per reference."""
     accepted = judged.where(F.col("reason").isNull()).select("record_id", *READING_FIELDS)
     rejected = judged.where(F.col("reason").isNotNull()).select(
         "record_id", "landed_at", "source_file", "body", "reason"

@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark import StorageLevel
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.constants import LANDING_SCHEMA, READING_FIELDS
-from fleetpulse.sources.landing import split_records
+from fleetpulse.sources.landing import validate_records
 from fleetpulse.streaming import storage
 
 
@@ -49,12 +50,21 @@ class IngestBatch:
         spark = batch.sparkSession
         accepted_dir = f"{self.layout.bronze}/batch_id={batch_id}"
         rejected_dir = f"{self.layout.quarantine}/batch_id={batch_id}"
-        accepted, rejected = split_records(batch)
-        commit_time = F.current_timestamp()
+        if storage.exists(spark, f"{accepted_dir}/_SUCCESS") and storage.exists(spark, f"{rejected_dir}/_SUCCESS"):
+            return  # replay of a batch that already completed
+        # Each body is parsed once; both outputs read the persisted verdicts.
+        judged = validate_records(batch).withColumn("committed_at", F.current_timestamp())
+        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+        ok = F.col("reason").isNull()
         if not storage.exists(spark, f"{accepted_dir}/_SUCCESS"):
-            accepted.withColumn("committed_at", commit_time).write.mode("overwrite").parquet(accepted_dir)
+            judged.where(ok).select("record_id", *READING_FIELDS, "committed_at").write.mode("overwrite").parquet(
+                accepted_dir
+            )
         if not storage.exists(spark, f"{rejected_dir}/_SUCCESS"):
-            rejected.withColumn("quarantined_at", commit_time).write.mode("overwrite").parquet(rejected_dir)
+            judged.where(~ok).select(
+                "record_id", "landed_at", "source_file", "body", "reason", F.col("committed_at").alias("quarantined_at")
+            ).write.mode("overwrite").parquet(rejected_dir)
+        judged.unpersist()
 
 
 def read_landing_stream(spark: SparkSession, source: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:

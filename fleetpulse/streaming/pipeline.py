@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark import StorageLevel
 
 from fleetpulse.constants import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, WATERMARK_DELAY, WATERMARK_DELAY_S
 from fleetpulse.operators import commit_watermark as cw
@@ -116,30 +117,34 @@ class SilverBatch:
 
         prior_max, prior_keys = self._prior_state(spark, batch_id)
         judged = cw.judge_rows(batch, self.delay_s, self.rules, prior_max=_ts_literal(prior_max))
+        # Read twice below; kept for the batch and recomputable from the source if lost.
+        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
         candidates = judged.where(F.col("first_copy") & ~F.col("late"))
         added = candidates.join(prior_keys, ["device_id", "event_time"], "left_anti")
 
         if not storage.exists(spark, f"{out_dir}/_SUCCESS"):
-            progress = cw.watermark_progress(judged).agg(
-                F.sum("n_rows").alias("n_rows"),
-                F.sum("n_invalid").alias("n_invalid"),
-                F.sum("n_late").alias("n_late"),
-                F.min("watermark").alias("first_watermark"),
-            )
             added.select(*SILVER_COLUMNS).write.mode("overwrite").parquet(out_dir)
-            (
-                progress.withColumn("batch_id", F.lit(batch_id))
-                .withColumn(
-                    "n_added", F.lit(spark.read.parquet(out_dir).count())
-                )
-                .write.mode("overwrite")
-                .parquet(f"{self.layout.silver_progress}/batch_id={batch_id}")
-            )
+
+        stats = judged.agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(~F.col("valid")).alias("n_invalid"),
+            F.count_if(F.col("valid") & F.col("late")).alias("n_late"),
+            F.min("watermark").alias("first_watermark"),
+            F.max(F.when(F.col("valid"), F.col("event_time"))).alias("batch_max"),
+        ).first()
+        judged.unpersist()
+        progress_dir = f"{self.layout.silver_progress}/batch_id={batch_id}"
+        if not storage.exists(spark, f"{progress_dir}/_SUCCESS"):
+            n_added = spark.read.parquet(out_dir).count()
+            spark.createDataFrame(
+                [(batch_id, stats.n_rows, stats.n_invalid, stats.n_late, n_added, stats.first_watermark)],
+                "batch_id bigint, n_rows bigint, n_invalid bigint, n_late bigint, n_added bigint, "
+                "first_watermark timestamp",
+            ).write.mode("overwrite").parquet(progress_dir)
 
         # New state: the largest event time so far and the keys the next
         # batches could still repeat (newer than the resulting watermark).
-        batch_max = judged.where("valid").agg(F.max("event_time")).first()[0]
-        seen = [v for v in (prior_max, batch_max) if v is not None]
+        seen = [v for v in (prior_max, stats.batch_max) if v is not None]
         max_seen = max(seen) if seen else None
         if not storage.exists(spark, f"{state_dir}/_SUCCESS"):
             new_keys = spark.read.parquet(out_dir).select("device_id", "event_time")
