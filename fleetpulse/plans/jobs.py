@@ -280,9 +280,11 @@ def bronze_to_gold_stream(spark: SparkSession, folder: str) -> DataFrame:
     from fleetpulse.session import new_run_folder
     from fleetpulse.streaming import pipeline
 
-    layout = pipeline.PipelineLayout(new_run_folder(_session(spark), "bronze_to_gold"))
+    root = new_run_folder(_session(spark), "bronze_to_gold")
+    layout = pipeline.PipelineLayout(root)
     bronze = pipeline.read_bronze_stream(spark, folder, glob="sensor_bronze.parquet")
-    pipeline.run_pipeline(spark, bronze, layout, trigger="availableNow")
+    schema = "fleetpulse_" + root.rsplit("-", 1)[-1]
+    pipeline.run_pipeline(spark, bronze, layout, trigger="availableNow", schema=schema)
     return pipeline.table_counts(spark, layout)
 
 

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark import StorageLevel
@@ -32,7 +32,7 @@ from pyspark import StorageLevel
 from fleetpulse.constants import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, WATERMARK_DELAY, WATERMARK_DELAY_S
 from fleetpulse.operators import commit_watermark as cw
 from fleetpulse.operators import gold
-from fleetpulse.operators.expectations import SILVER_RULES, Rule
+from fleetpulse.operators.expectations import SILVER_RULES, Rule, rule_metric_columns
 from fleetpulse.sources.tables import ANOMALIES_TABLE, MINUTE_AGG_TABLE, SILVER_TABLE, create_tables
 from fleetpulse.streaming import storage
 from pyspark.sql import types as T
@@ -83,8 +83,15 @@ def _ts_literal(value):
 class SilverBatch:
     """``foreachBatch`` body of the silver stream. Deterministic per batch id."""
 
-    def __init__(self, layout: PipelineLayout, delay_s: int = WATERMARK_DELAY_S, rules: tuple[Rule, ...] = SILVER_RULES):
+    def __init__(
+        self,
+        layout: PipelineLayout,
+        delay_s: int = WATERMARK_DELAY_S,
+        rules: tuple[Rule, ...] = SILVER_RULES,
+        catalog_table: str | None = None,
+    ):
         self.layout = layout
+        self.catalog_table = catalog_table
         self.delay_s = delay_s
         self.rules = rules
         self._made_here: list[str] = []
@@ -116,6 +123,9 @@ class SilverBatch:
             return  # replay of a batch that already completed
 
         prior_max, prior_keys = self._prior_state(spark, batch_id)
+        # Pass and fail counts of the quality rules, collected by the first action on the batch.
+        rule_counts = Observation(f"silver_rules_{batch_id}")
+        batch = batch.observe(rule_counts, *rule_metric_columns(self.rules))
         judged = cw.judge_rows(batch, self.delay_s, self.rules, prior_max=_ts_literal(prior_max))
         # Read twice below; kept for the batch and recomputable from the source if lost.
         judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
@@ -124,6 +134,8 @@ class SilverBatch:
 
         if not storage.exists(spark, f"{out_dir}/_SUCCESS"):
             added.select(*SILVER_COLUMNS).write.mode("overwrite").parquet(out_dir)
+        if self.catalog_table:
+            spark.sql(f"ALTER TABLE {self.catalog_table} ADD IF NOT EXISTS PARTITION (batch_id={batch_id})")
 
         stats = judged.agg(
             F.count(F.lit(1)).alias("n_rows"),
@@ -136,10 +148,12 @@ class SilverBatch:
         progress_dir = f"{self.layout.silver_progress}/batch_id={batch_id}"
         if not storage.exists(spark, f"{progress_dir}/_SUCCESS"):
             n_added = spark.read.parquet(out_dir).count()
+            counts = rule_counts.get
+            rules = ", ".join(f"{k} bigint" for k in counts)
             spark.createDataFrame(
-                [(batch_id, stats.n_rows, stats.n_invalid, stats.n_late, n_added, stats.first_watermark)],
+                [(batch_id, stats.n_rows, stats.n_invalid, stats.n_late, n_added, stats.first_watermark, *counts.values())],
                 "batch_id bigint, n_rows bigint, n_invalid bigint, n_late bigint, n_added bigint, "
-                "first_watermark timestamp",
+                f"first_watermark timestamp, {rules}",
             ).write.mode("overwrite").parquet(progress_dir)
 
         # New state: the largest event time so far and the keys the next
@@ -185,10 +199,13 @@ def _trigger(writer, trigger: str):
     return writer.trigger(processingTime=trigger)
 
 
-def start_silver(bronze: DataFrame, layout: PipelineLayout, trigger: str = "2 seconds") -> StreamingQuery:
+def start_silver(
+    bronze: DataFrame, layout: PipelineLayout, trigger: str = "2 seconds", schema: str | None = None
+) -> StreamingQuery:
+    table = f"`{schema}`.`{SILVER_TABLE}`" if schema else None
     writer = (
         bronze.writeStream.queryName(f"silver_{abs(hash(layout.root))}")
-        .foreachBatch(SilverBatch(layout))
+        .foreachBatch(SilverBatch(layout, catalog_table=table))
         .option("checkpointLocation", layout.checkpoint("silver"))
     )
     return _trigger(writer, trigger).start()
@@ -243,14 +260,14 @@ def run_pipeline(
     silver drains first so both gold streams see its final batches."""
     ensure_tables(spark, layout, schema)
     if trigger == "availableNow":
-        silver_q = start_silver(bronze, layout, trigger)
+        silver_q = start_silver(bronze, layout, trigger, schema)
         silver_q.awaitTermination()
         gold_qs = [start_minute_agg(spark, layout, trigger), start_anomalies(spark, layout, trigger)]
         for q in gold_qs:
             q.awaitTermination()
         return [silver_q, *gold_qs]
     return [
-        start_silver(bronze, layout, trigger),
+        start_silver(bronze, layout, trigger, schema),
         start_minute_agg(spark, layout, trigger),
         start_anomalies(spark, layout, trigger),
     ]
@@ -275,6 +292,12 @@ def read_anomalies(spark: SparkSession, layout: PipelineLayout) -> DataFrame:
     return spark.read.parquet(layout.anomalies)
 
 
+def read_silver_progress(spark: SparkSession, layout: PipelineLayout) -> DataFrame:
+    """One row per silver micro-batch: rows received, invalid, late (dropped
+    behind the watermark), added, and the pass/fail counts of each rule."""
+    return spark.read.parquet(layout.silver_progress)
+
+
 def table_counts(spark: SparkSession, layout: PipelineLayout) -> DataFrame:
     """One row per pipeline table with its row count."""
     parts = [
