@@ -110,7 +110,10 @@ def reset_tables(spark: SparkSession, schema: str, tables: list[str] | None = No
     for table in tables or list(TABLE_DDL):
         qualified = f"{_quote(schema)}.{_quote(table)}"
         if spark.catalog.tableExists(f"{schema}.{table}"):
-            spark.sql(f"TRUNCATE TABLE {qualified}")
+            # The tables are external (they name a location), where TRUNCATE is not
+            # allowed; a static overwrite with no rows empties them instead.
+            empty = spark.createDataFrame([], spark.table(qualified).schema)
+            empty.write.insertInto(qualified, overwrite=True)
             done.append(f"{schema}.{table}")
     return done
 
