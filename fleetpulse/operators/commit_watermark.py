@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.constants import SILVER_COLUMNS, WATERMARK_DELAY_S
 from fleetpulse.operators.expectations import SILVER_RULES, Rule, passes_drop_rules
+from fleetpulse.functions import epoch_to_timestamp
 from fleetpulse.operators.silver import first_copy_order, typed_readings
 
 COMMIT = "committed_at"
@@ -150,15 +151,25 @@ def watermark_progress(judged: DataFrame) -> DataFrame:
     )
 
 
-def closed_windows(minute_agg: DataFrame, silver: DataFrame, delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
+def closed_windows(minute_agg: DataFrame, seen: DataFrame, delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
     """Aggregate rows whose window the watermark has closed: ``window_end`` at or
-    before the largest silver event time minus the delay."""
-    limit = silver.select(F.max("event_time")).scalar() - F.make_dt_interval(
+    before the largest event time in ``seen`` minus the delay.
+
+    ``seen`` may be the stream's silver rows or, cheaper, the valid bronze
+    rows (``valid_event_times``): the largest valid event time is never late,
+    so both give the same maximum, and the bronze one is a single scan with a
+    partial aggregate instead of a second run of the stream judgement."""
+    limit = seen.select(F.max("event_time")).scalar() - F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), F.lit(delay_s)
     )
     return minute_agg.where(F.col("window_end") <= limit)
 
 
+def valid_event_times(bronze: DataFrame, rules: tuple[Rule, ...] = SILVER_RULES) -> DataFrame:
+    """Event times of the bronze rows that pass the drop rules."""
+    return bronze.where(passes_drop_rules(rules)).select(epoch_to_timestamp("event_time").alias("event_time"))
+
+
 def late_alerts_lost(judged: DataFrame, anomaly_rule: Column) -> DataFrame:
     """Anomalous readings whose first copy was late, so no gold table ever sees them."""
     return judged.where(F.col("first_copy") & F.col("late") & anomaly_rule).select(

@@ -219,7 +219,7 @@ def readings_clean_stream(spark: SparkSession, folder: str) -> DataFrame:
 def minute_agg_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Gold aggregates the stream has emitted: windows its watermark closed."""
     s = readings_clean_stream(spark, folder)
-    return cw.closed_windows(gold.minute_aggregates(s), s)
+    return cw.closed_windows(gold.minute_aggregates(s), cw.valid_event_times(read_bronze(spark, folder)))
 
 
 def anomalies_stream(spark: SparkSession, folder: str) -> DataFrame:
