@@ -76,16 +76,21 @@ def set_checkpoint_dir_if_unset(spark: SparkSession, folder: str) -> str:
     return folder
 
 
-def new_run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job run under the checkpoint folder. A local
-    session without a checkpoint folder gets a private temporary one."""
-    import tempfile
-    import uuid
-
+def ensure_checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. A session that names none gets one
+    under its warehouse, the folder it already shares with its executors."""
     try:
         root = checkpoint_root(spark)
     except RuntimeError:
-        if not spark.sparkContext.master.startswith("local"):
-            raise
-        root = set_checkpoint_dir_if_unset(spark, tempfile.mkdtemp(prefix="fleetpulse-"))
-    return f"{root.rstrip('/')}/fleetpulse/{name}-{uuid.uuid4().hex[:12]}"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        return set_checkpoint_dir_if_unset(spark, f"{warehouse}/_checkpoints")
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def new_run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one job run under the checkpoint folder."""
+    import uuid
+
+    return f"{ensure_checkpoint_root(spark)}/fleetpulse/{name}-{uuid.uuid4().hex[:12]}"
