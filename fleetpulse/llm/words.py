@@ -157,3 +157,19 @@ def whole_groups(
         rows = table.num_rows - cut
     if rows:
         yield pa.Table.from_batches(held).combine_chunks()
+
+
+def join_words(words: Words, keep: np.ndarray) -> pa.Array:
+    """Each text as its words where ``keep`` is true, with one space between them."""
+    starts, ends, rows = words.starts[keep], words.ends[keep], words.rows()[keep]
+    last = np.append(rows[1:] != rows[:-1], True)[: len(rows)]
+    size = ends - starts + ~last
+    after = np.cumsum(size)
+    source = np.repeat(starts - after + size, size) + np.arange(int(size.sum()))
+    data = words.data[np.minimum(source, max(0, len(words.data) - 1))]
+    data[after[~last] - 1] = 0x20
+    texts = len(words.first) - 1
+    offsets = np.zeros(texts + 1, np.int64)
+    np.add.at(offsets, rows + 1, size)
+    buffers = [None, pa.py_buffer(np.cumsum(offsets).tobytes()), pa.py_buffer(data.tobytes())]
+    return pa.LargeStringArray.from_buffers(texts, buffers[1], buffers[2]).cast(pa.string())
