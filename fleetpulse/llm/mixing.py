@@ -18,10 +18,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from fleetpulse.llm.components import saved
+
 WEIGHTS = (3.0, 1.0, 2.0)
 
 
@@ -70,37 +72,54 @@ def split_blocks(counts: list[int], shards: int, rng: np.random.Generator) -> np
     return np.vstack([split_blocks(taken, left, rng), split_blocks(rest, shards - left, rng)])
 
 
-def draw_documents(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
+def word_count(text: str) -> Column:
+    """Number of runs between white space in column ``text``; 0 for null."""
+    white = [" ", "\t", "\n", "\x0b", "\f", "\r"]
+    between = F.size(F.split(text, r"[\x20\x09-\x0D]+"))
+    before = F.left(text, F.lit(1)).isin(["", *white]).cast("int")
+    after = F.right(text, F.lit(1)).isin(white).cast("int")
+    return F.coalesce(between - before - after, F.lit(0)).cast("long")
+
+
+def draw_documents(documents: DataFrame, mixture: Mixture = Mixture(), size: Column | None = None) -> DataFrame:
     """Decide how often the mixture takes each document, and into which shards.
 
-    Returns ``row`` (the document as it came), ``size`` (its words), its source's
-    ``source_size`` and ``target``, and ``shards``: one output shard for each time
-    that it is taken, so an empty list if it isn't. Documents without words are
-    taken along with their block. The order of rows and repeated rows do not
-    change what is drawn. One summary row per source, and at most
-    ``most_blocks`` rows of block sizes for each, reach the driver.
+    Returns ``row`` (the document as it came), ``size`` (its words, unless the
+    caller gives another measure), its source's ``source_size`` and ``target``,
+    and ``shards``: one output shard for each time that it is taken, so an empty
+    list if it isn't. Documents without words are taken along with their block.
+    The order of rows does not change what is drawn. At most ``most_blocks``
+    block sizes for each source reach the driver.
     """
     spark = documents.sparkSession
     rows = documents.select(
         F.struct("*").alias("row"),
         F.col("source").cast("string").alias("source"),
-        F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
+        (word_count("text") if size is None else size).alias("size"),
         F.xxhash64("doc_id", F.lit(mixture.seed)).alias("draw"),
-    )
-    sources = rows.groupBy("source").agg(F.sum("size").alias("size")).collect()
-    sources.sort(key=lambda x: (x.source is None, x.source or ""))
-    sizes = [x.size for x in sources]
+    ).withColumn("block", F.pmod("draw", F.lit(mixture.most_blocks)).cast("int"))
+    fine: dict[str | None, dict[int, int]] = {}
+    for x in rows.groupBy("source", "block").agg(F.sum("size").alias("size")).toLocalIterator():
+        fine.setdefault(x.source, {})[x.block] = x["size"]
+    sources = sorted(fine, key=lambda x: (x is None, x or ""))
+    sizes = [sum(fine[x].values()) for x in sources]
     targets = source_targets(sizes, mixture)
-    blocks = [max(1, min(mixture.most_blocks, n // mixture.block_words)) for n in sizes]
+    blocks, weighed = [], {}
+    for i, (source, n) in enumerate(zip(sources, sizes)):
+        blocks.append(mixture.most_blocks)
+        while blocks[i] % 2 == 0 and blocks[i] * mixture.block_words > n:
+            blocks[i] //= 2
+        for block, words in fine[source].items():
+            key = i, block % blocks[i]
+            weighed[key] = weighed.get(key, 0) + words
     plan = spark.createDataFrame(
-        [(x.source, i, x.size, t, b) for i, (x, t, b) in enumerate(zip(sources, targets, blocks))],
+        list(zip(sources, range(len(sources)), sizes, targets, blocks)),
         "source string, rank int, source_size long, target double, blocks int",
     )
     named = rows.withColumnRenamed("source", "own_source")
     rows = named.join(plan, F.col("own_source").eqNullSafe(F.col("source"))).withColumn(
-        "block", F.expr("cast(pmod(draw, blocks) AS int)")
+        "block", F.expr("block % blocks")
     )
-    weighed = {(x.rank, x.block): x.size for x in rows.groupBy("rank", "block").agg(F.sum("size").alias("size")).collect()}
 
     rng = np.random.default_rng(mixture.seed)
     drawn: list[list[int]] = []  # for each source the blocks to take, in permuted order
@@ -165,6 +184,8 @@ def mixed_documents(documents: DataFrame, mixture: Mixture = Mixture()) -> DataF
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the standard mixture takes from each document."""
-    drawn = draw_documents(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source"))
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    sized = saved(documents.select("doc_id", "source", word_count("text").alias("size")))
+    drawn = draw_documents(sized, size=F.col("size"))
     taken = (F.col("size") * F.size("shards")).alias("taken")
     return drawn.select("row.doc_id", "size", "source_size", "target", taken)

@@ -2,7 +2,7 @@ from collections import Counter
 
 import numpy as np
 
-from fleetpulse.llm.mixing import Mixture, draw_documents, mixed_documents, source_targets, split_blocks
+from fleetpulse.llm.mixing import Mixture, draw_documents, mixed_documents, source_targets, split_blocks, word_count
 
 MIX = Mixture(block_words=50, most_blocks=8, shard_words=2000)
 
@@ -14,6 +14,12 @@ def test_targets_share_out_what_exceeds_a_limit():
     assert np.isclose(targets[2], 2 * targets[1])
 
 
+def test_words_between_white_space(spark):
+    texts = {None: 0, "": 0, " ": 0, "a": 1, "\n a\t\x0bb\f ": 2, "a\xa0b c\n": 2, "\r\n": 0, "a b": 2}
+    frame = spark.createDataFrame([(x,) for x in texts], "text string")
+    assert dict(frame.select("text", word_count("text")).collect()) == texts
+
+
 def test_splitting_tree_deals_every_block_once():
     dealt = split_blocks([7, 0, 100, 1], 5, np.random.default_rng(1))
     assert dealt.shape == (5, 4) and dealt.sum(axis=0).tolist() == [7, 0, 100, 1]
