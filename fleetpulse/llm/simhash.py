@@ -226,6 +226,17 @@ def linked_fingerprints(
     )
 
 
+def _classes(prints: DataFrame, id_column: str, max_bits: int) -> DataFrame:
+    """``fingerprint`` and ``component_id`` of all distinct fingerprints."""
+    kinds = prints.groupBy("fingerprint").agg(F.min(id_column).alias("least"))
+    joined = connected_components(linked_fingerprints(prints, max_bits))
+    kinds = kinds.join(joined, kinds["fingerprint"] == joined["id"], "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")
+    )
+    smallest = kinds.groupBy("component").agg(F.min("least").alias("component_id"))
+    return kinds.join(smallest, "component").select("fingerprint", "component_id")
+
+
 def near_duplicates(
     documents: DataFrame, shingle: int = 3, max_bits: int = 3, id_column: str = "doc_id"
 ) -> DataFrame:
@@ -238,18 +249,20 @@ def near_duplicates(
     one, unless all of its ids are null.
     """
     prints = saved(with_fingerprints(documents, [id_column], shingle))
-    kinds = prints.groupBy("fingerprint").agg(F.min(id_column).alias("least"))
-    joined = connected_components(linked_fingerprints(prints, max_bits))
-    kinds = kinds.join(joined, kinds["fingerprint"] == joined["id"], "left").select(
-        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")
-    )
-    smallest = kinds.groupBy("component").agg(F.min("least").alias("component_id"))
-    classes = kinds.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint").select(
+    return prints.join(_classes(prints, id_column, max_bits), "fingerprint").select(
         id_column, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
+def without_near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """Keep the document with the smallest ``doc_id`` of each component,
+    unchanged; of rows that share that id, one. Rows with a null id are kept."""
+    prints = saved(with_fingerprints(documents, ["doc_id"], shingle))
+    kept = prints.join(_classes(prints, "doc_id", max_bits), "fingerprint").where("doc_id = component_id")
+    named = documents.where("doc_id IS NOT NULL").join(kept.select("doc_id").distinct(), "doc_id", "left_semi")
+    return named.dropDuplicates(["doc_id"]).select(documents.columns).union(documents.where("doc_id IS NULL"))
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of ``documents``: three-word shingles, at most
     three differing bits."""
