@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.components import saved
 from fleetpulse.llm.words import (
     U64,
     Words,
@@ -71,28 +72,20 @@ def repeated_spans(
         for piece in pieces(batches):
             words = words_of(piece["text"])
             run, text, _, _ = _subtrees(words, word_hashes(words), window, prefix)
-            kept = np.unique(np.stack([text, run]), axis=1)
+            kept, times = np.unique(np.stack([text, run]), axis=1, return_counts=True)
             rows = pa.array(kept[0])
             yield pa.RecordBatch.from_arrays(
-                [piece["doc_id"].take(rows), piece["text_hash"].take(rows), pa.array(kept[1])],
-                ["doc_id", "text_hash", "run"],
+                [piece["doc_id"].take(rows), piece["text_hash"].take(rows), pa.array(kept[1]), pa.array(times)],
+                ["doc_id", "text_hash", "run", "times"],
             )
 
-    runs = documents.where("doc_id IS NOT NULL").mapInArrow(find_runs, f"{ids}, run long")
-    shared = (
+    runs = documents.where("doc_id IS NOT NULL").mapInArrow(find_runs, f"{ids}, run long, times long")
+    shared = saved(
         runs.groupBy("run")
-        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("rows"))
+        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.sum("times").alias("rows"))
         .where("low < high")
         .select("run", (F.col("rows") > most_rows).alias("crowded"))
     )
-    wanted = (
-        runs.join(shared, "run")
-        .groupBy("doc_id", "text_hash")
-        .agg(
-            F.collect_list("run").alias("runs"),
-            F.collect_list(F.when(F.col("crowded"), F.col("run"))).alias("crowded"),
-        )
-    )
 
     def find_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -100,13 +93,12 @@ def repeated_spans(
             hashes = word_hashes(words)
             labels = run_hashes(hashes, window)
             run, text, start, end = _subtrees(words, hashes, window, prefix)
-            kept, crowded = np.zeros(len(run), bool), np.zeros(len(run), bool)
+            kept = np.zeros(len(run), bool)
             bounds = np.searchsorted(text, np.arange(len(piece) + 1))
             for i in range(len(piece)):
                 own = slice(bounds[i], bounds[i + 1])
                 kept[own] = np.isin(run[own], piece["runs"][i].values.to_numpy())
-                crowded[own] = np.isin(run[own], piece["crowded"][i].values.to_numpy())
-            run, text, start, end, crowded = (x[kept] for x in (run, text, start, end, crowded))
+            run, text, start, end = (x[kept] for x in (run, text, start, end))
             paths = [labels[a:b].tobytes() for a, b in zip(start.tolist(), end.tolist())]
             rows = pa.array(text)
             yield pa.RecordBatch.from_arrays(
@@ -114,16 +106,18 @@ def repeated_spans(
                     piece["doc_id"].take(rows),
                     piece["text_hash"].take(rows),
                     pa.array(run),
-                    pa.array(crowded),
                     pa.array(start - words.first[text]),
                     pa.array(paths, pa.binary()),
                 ],
-                ["doc_id", "text_hash", "run", "crowded", "start", "labels"],
+                ["doc_id", "text_hash", "run", "start", "labels"],
             )
 
-    suffixes = documents.join(wanted, ["doc_id", "text_hash"]).mapInArrow(
-        find_suffixes, f"{ids}, run long, crowded boolean, start long, labels binary"
-    )
+    def suffixes(chosen: DataFrame) -> DataFrame:
+        """Suffixes of the documents that fall under the chosen runs."""
+        wanted = runs.join(chosen, "run").groupBy("doc_id", "text_hash").agg(F.collect_list("run").alias("runs"))
+        return documents.join(wanted, ["doc_id", "text_hash"]).mapInArrow(
+            find_suffixes, f"{ids}, run long, start long, labels binary"
+        )
 
     def build_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "run", 1 << 15):
@@ -155,7 +149,7 @@ def repeated_spans(
 
     spans = f"{ids}, start long, end long"
     held = (
-        suffixes.where("NOT crowded")
+        suffixes(shared.where("NOT crowded").select("run"))
         .repartition("run")
         .sortWithinPartitions("run")
         .mapInArrow(build_subtrees, spans)
@@ -181,7 +175,10 @@ def repeated_spans(
                     ["doc_id", "text_hash", "run", "label", "start"],
                 )
 
-    single = suffixes.where("crowded").mapInArrow(
+    crowded = shared.where("crowded").select("run")
+    if crowded.isEmpty():
+        return held
+    single = suffixes(crowded).mapInArrow(
         single_windows, f"{ids}, run long, label long, start long"
     )
     nodes = single.groupBy("run", "label").agg(F.min("doc_id").alias("least"))
