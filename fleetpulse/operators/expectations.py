@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +25,7 @@ _known = ", ".join(f"'{t}'" for t in KNOWN_SENSOR_TYPES)
 
 # The silver job's rules, in the order they are judged.
 DEVICE_ID_NOT_NULL = Rule("device_id_not_null", "drop", "device_id IS NOT NULL")
-EVENT_TIME_NOT_NULL = Rule("event_time_not_null", "drop", "event_time IS NOT NULL AND NOT isnan(event_time)")
+EVENT_TIME_NOT_NULL = Rule("event_time_not_null", "drop", "event_time IS NOT NULL AND NOT isnan(event_time) AND try_cast(event_time AS timestamp) IS NOT NULL")
 KNOWN_SENSOR_TYPE = Rule("known_sensor_type", "warn", f"sensor_type IN ({_known})")
 
 SILVER_RULES: tuple[Rule, ...] = (DEVICE_ID_NOT_NULL, EVENT_TIME_NOT_NULL, KNOWN_SENSOR_TYPE)
@@ -76,10 +75,3 @@ def expectation_report(df: DataFrame, rules: tuple[Rule, ...] = SILVER_RULES) ->
     return counts.selectExpr(
         f"stack({len(rules)}, {stack}) AS (rule, action, n_passed, n_failed)"
     )
-
-
-def rules_from_mapping(drop: Mapping[str, str], warn: Mapping[str, str] | None = None) -> tuple[Rule, ...]:
-    """Build a rule set from SQL predicates keyed by rule name."""
-    out = [Rule(n, "drop", s) for n, s in drop.items()]
-    out += [Rule(n, "warn", s) for n, s in (warn or {}).items()]
-    return tuple(out)

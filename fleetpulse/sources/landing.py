@@ -18,6 +18,7 @@ MALFORMED = "malformed"
 MISSING_REQUIRED = "missing_required"
 UNKNOWN_FIELD = "unknown_field"
 
+_END = "~end~"
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
@@ -49,15 +50,17 @@ def parse_records(landing: DataFrame, body: str = "body") -> DataFrame:
     object, white space around it allowed), ``_keys`` (its top-level keys)
     and ``_t_<field>`` (the JSON type of each reading field)."""
     text = F.col(body)
-    trimmed = F.trim(text, F.lit(" \t\r\n"))
-    df = landing.withColumn("_p", F.try_parse_json(text))
-    # try_parse_json stops after the first value; a body must also end where that object ends.
+    # try_parse_json stops after the first value. Inside an array with an end mark,
+    # whatever else the body holds either breaks the array or moves the mark.
+    boxed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    df = landing.withColumn("_p", boxed)
+    first = F.try_variant_get("_p", "$[0]", "variant")
     one_object = (
-        F.coalesce(F.schema_of_variant("_p").startswith("OBJECT"), F.lit(False))
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
+        F.coalesce(F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
+        & F.coalesce(F.try_variant_get("_p", "$[1]", "string") == _END, F.lit(False))
+        & F.try_variant_get("_p", "$[2]", "variant").isNull()
     )
-    df = df.withColumn("_v", F.when(one_object, F.col("_p"))).drop("_p")
+    df = df.withColumn("_v", F.when(one_object, first)).drop("_p")
     df = df.withColumn("_keys", F.when(F.col("_v").isNotNull(), F.json_object_keys(text)))
     for field in READING_FIELDS:
         df = df.withColumn(f"_t_{field}", _field_type(field))
@@ -111,19 +114,6 @@ def ingest_validate(landing: DataFrame) -> DataFrame:
     return validate_records(landing).select("record_id", "reason")
 
 
-def split_records(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted readings, quarantined records with their reason) from the
-    output of ``validate_records``.
-
-    Pass a persisted ``judged``: a filter on ``reason`` would otherwise be
-    pushed below the projection and re-parse each body once per reference."""
-    accepted = judged.where(F.col("reason").isNull()).select("record_id", *READING_FIELDS)
-    rejected = judged.where(F.col("reason").isNotNull()).select(
-        "record_id", "landed_at", "source_file", "body", "reason"
-    )
-    return accepted, rejected
-
-
 def reject_summary(landing: DataFrame) -> DataFrame:
     """Records per verdict with the files and landing times each verdict spans.
 

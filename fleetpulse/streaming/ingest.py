@@ -5,8 +5,7 @@ Landed records arrive as files; the stream validates each record
 commit time, and writes rejected records with their reason to a quarantine
 table. Both outputs of a micro-batch go to that batch's own partition and a
 replayed batch finds them complete, so a restart neither loses nor repeats
-records. The default trigger commits every 2 seconds; ``drain`` processes
-whatever is pending and stops.
+records. The default trigger commits every 2 seconds.
 """
 
 from __future__ import annotations
@@ -50,20 +49,17 @@ class IngestBatch:
         spark = batch.sparkSession
         accepted_dir = f"{self.layout.bronze}/batch_id={batch_id}"
         rejected_dir = f"{self.layout.quarantine}/batch_id={batch_id}"
-        if storage.exists(spark, f"{accepted_dir}/_SUCCESS") and storage.exists(spark, f"{rejected_dir}/_SUCCESS"):
+        if storage.exists(spark, accepted_dir) and storage.exists(spark, rejected_dir):
             return  # replay of a batch that already completed
         # Each body is parsed once; both outputs read the persisted verdicts.
         judged = validate_records(batch).withColumn("committed_at", F.current_timestamp())
         judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
-        ok = F.col("reason").isNull()
-        if not storage.exists(spark, f"{accepted_dir}/_SUCCESS"):
-            judged.where(ok).select("record_id", *READING_FIELDS, "committed_at").write.mode("overwrite").parquet(
-                accepted_dir
-            )
-        if not storage.exists(spark, f"{rejected_dir}/_SUCCESS"):
-            judged.where(~ok).select(
-                "record_id", "landed_at", "source_file", "body", "reason", F.col("committed_at").alias("quarantined_at")
-            ).write.mode("overwrite").parquet(rejected_dir)
+        accepted = judged.where("reason IS NULL").select("record_id", *READING_FIELDS, "committed_at")
+        rejected = judged.where("reason IS NOT NULL").select(
+            "record_id", "landed_at", "source_file", "body", "reason", F.col("committed_at").alias("quarantined_at")
+        )
+        storage.publish(spark, accepted, accepted_dir, f"{self.layout.root}/staging")
+        storage.publish(spark, rejected, rejected_dir, f"{self.layout.root}/staging")
         judged.unpersist()
 
 
@@ -78,18 +74,6 @@ def read_landing_stream(spark: SparkSession, source: str, glob: str | None = Non
     return reader.parquet(source)
 
 
-def read_landing_text_stream(spark: SparkSession, source: str) -> DataFrame:
-    """JSON-lines files dropped by producers, one record per line. The record
-    id is derived from the file and line position within it."""
-    lines = spark.readStream.option("wholetext", "false").text(source)
-    return lines.select(
-        F.xxhash64(F.input_file_name(), F.monotonically_increasing_id()).alias("record_id"),
-        F.current_timestamp().alias("landed_at"),
-        F.input_file_name().alias("source_file"),
-        F.col("value").alias("body"),
-    )
-
-
 def start_ingest(landing: DataFrame, layout: IngestLayout, trigger: str = "2 seconds") -> StreamingQuery:
     writer = landing.writeStream.foreachBatch(IngestBatch(layout)).option("checkpointLocation", layout.checkpoint)
     if trigger == "availableNow":
@@ -99,14 +83,6 @@ def start_ingest(landing: DataFrame, layout: IngestLayout, trigger: str = "2 sec
     return writer.start()
 
 
-def drain(query: StreamingQuery, landing: DataFrame, layout: IngestLayout) -> StreamingQuery:
-    """Stop a running ingest and process every record still pending."""
-    query.stop()
-    final = start_ingest(landing, layout, "availableNow")
-    final.awaitTermination()
-    return final
-
-
 def read_bronze_table(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     return spark.read.parquet(layout.bronze).select("record_id", *READING_FIELDS, "committed_at")
 

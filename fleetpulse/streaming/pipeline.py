@@ -22,9 +22,10 @@ then both gold streams); a processing-time trigger keeps all three running.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark import StorageLevel
@@ -38,8 +39,8 @@ from fleetpulse.streaming import storage
 from pyspark.sql import types as T
 
 SILVER_TABLE_SCHEMA = T.StructType(SILVER_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-KEY_STATE_SCHEMA = T.StructType(
-    [T.StructField("device_id", T.StringType()), T.StructField("event_time", T.TimestampType())]
+STATE_SCHEMA = (
+    "newest bigint, last_commit timestamp, newest_before_last bigint, live array<struct<batch_id: bigint, newest: bigint>>"
 )
 
 
@@ -67,6 +68,10 @@ class PipelineLayout:
     def anomalies(self) -> str:
         return self.table(ANOMALIES_TABLE)
 
+    @property
+    def staging(self) -> str:
+        return f"{self.root}/staging"
+
     @property
     def silver_state(self) -> str:
         return f"{self.checkpoint('silver')}/commit_state"
@@ -76,12 +81,36 @@ class PipelineLayout:
         return f"{self.checkpoint('silver')}/progress"
 
 
-def _ts_literal(value):
-    return F.lit(value).cast("timestamp") if value is not None else None
+@dataclass(frozen=True)
+class SilverState:
+    """What the silver stream remembers between micro-batches, in one row.
+
+    ``newest`` is the largest event time so far in epoch microseconds, and
+    ``newest_before_last`` the largest before ``last_commit``: a commit that goes
+    on in the next micro-batch is judged by the same watermark. ``live`` lists the
+    batches whose rows may still be repeated; their keys are in the silver table.
+    """
+
+    newest: int | None = None
+    last_commit: dt.datetime | None = None
+    newest_before_last: int | None = None
+    live: tuple[tuple[int, int], ...] = ()
+
+    def prior(self) -> Column | None:
+        """Largest event time before each commit, as far as earlier batches know."""
+        if self.last_commit is None:
+            return None
+        known = [F.timestamp_micros(F.lit(x).cast("bigint")) for x in (self.newest_before_last, self.newest)]
+        return F.when(F.col(cw.COMMIT) <= F.lit(self.last_commit), known[0]).otherwise(known[1])
 
 
 class SilverBatch:
-    """``foreachBatch`` body of the silver stream. Deterministic per batch id."""
+    """``foreachBatch`` body of the silver stream. Deterministic per batch id.
+
+    A batch is written beside the table and appears in it by one rename, so
+    readers see all of it or nothing, and a batch once published is never written
+    again. This needs a file system that renames folders atomically.
+    """
 
     def __init__(
         self,
@@ -94,88 +123,72 @@ class SilverBatch:
         self.catalog_table = catalog_table
         self.delay_s = delay_s
         self.rules = rules
-        self._made_here: list[str] = []
 
     def _state_dir(self, batch_id: int) -> str:
         return f"{self.layout.silver_state}/version={batch_id}"
 
-    def _prior_state(self, spark: SparkSession, batch_id: int):
-        """(largest event time seen, keys newer than the watermark) after the
-        latest batch before ``batch_id``."""
-        versions = sorted(
-            int(n.split("=", 1)[1])
-            for n in storage.list_children(spark, self.layout.silver_state)
-            if n.startswith("version=") and storage.exists(spark, f"{self.layout.silver_state}/{n}/_SUCCESS")
-        )
-        versions = [v for v in versions if v < batch_id]
-        if not versions:
-            return None, spark.createDataFrame([], KEY_STATE_SCHEMA)
-        state = spark.read.parquet(self._state_dir(versions[-1]))
-        max_seen = state.where("kind = 'max'").select("event_time").first()[0]
-        keys = state.where("kind = 'key'").select("device_id", "event_time")
-        return max_seen, keys
+    def _prior_state(self, spark: SparkSession, batch_id: int) -> SilverState:
+        """State after the batch before this one."""
+        if not batch_id:
+            return SilverState()
+        row = spark.read.schema(STATE_SCHEMA).parquet(self._state_dir(batch_id - 1)).first()
+        return SilverState(row.newest, row.last_commit, row.newest_before_last, tuple(map(tuple, row.live)))
+
+    def _known_keys(self, spark: SparkSession, state: SilverState) -> DataFrame:
+        paths = [f"{self.layout.silver}/batch_id={batch}" for batch, _ in state.live]
+        rows = spark.read.schema(SILVER_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], SILVER_SCHEMA)
+        return rows.select("device_id", "event_time")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        out_dir = f"{self.layout.silver}/batch_id={batch_id}"
-        state_dir = self._state_dir(batch_id)
-        if storage.exists(spark, f"{out_dir}/_SUCCESS") and storage.exists(spark, f"{state_dir}/_SUCCESS"):
+        out_dir, state_dir = f"{self.layout.silver}/batch_id={batch_id}", self._state_dir(batch_id)
+        if storage.exists(spark, state_dir):
             return  # replay of a batch that already completed
 
-        prior_max, prior_keys = self._prior_state(spark, batch_id)
+        state = self._prior_state(spark, batch_id)
         # Pass and fail counts of the quality rules, collected by the first action on the batch.
         rule_counts = Observation(f"silver_rules_{batch_id}")
         batch = batch.observe(rule_counts, *rule_metric_columns(self.rules))
-        judged = cw.judge_rows(batch, self.delay_s, self.rules, prior_max=_ts_literal(prior_max))
         # Read twice below; kept for the batch and recomputable from the source if lost.
+        judged = cw.judge_rows(batch, self.delay_s, self.rules, prior_max=state.prior())
         judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
-        candidates = judged.where(F.col("first_copy") & ~F.col("late"))
-        added = candidates.join(prior_keys, ["device_id", "event_time"], "left_anti")
-
-        if not storage.exists(spark, f"{out_dir}/_SUCCESS"):
-            added.select(*SILVER_COLUMNS).write.mode("overwrite").parquet(out_dir)
-        if self.catalog_table:
-            spark.sql(f"ALTER TABLE {self.catalog_table} ADD IF NOT EXISTS PARTITION (batch_id={batch_id})")
-
+        micros = F.unix_micros("event_time")
+        last = judged.agg(F.max(cw.COMMIT)).first()[0]
+        if last is None:
+            last = state.last_commit
         stats = judged.agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_if(~F.col("valid")).alias("n_invalid"),
             F.count_if(F.col("valid") & F.col("late")).alias("n_late"),
             F.min("watermark").alias("first_watermark"),
-            F.max(F.when(F.col("valid"), F.col("event_time"))).alias("batch_max"),
+            F.max(F.when(F.col("valid"), micros)).alias("newest"),
+            F.max(F.when(F.col("valid") & (F.col(cw.COMMIT) < F.lit(last)), micros)).alias("newest_before_last"),
         ).first()
+        candidates = judged.where(F.col("first_copy") & ~F.col("late"))
+        added = candidates.join(self._known_keys(spark, state), ["device_id", "event_time"], "left_anti")
+        storage.publish(spark, added.select(*SILVER_COLUMNS), out_dir, self.layout.staging)
         judged.unpersist()
-        progress_dir = f"{self.layout.silver_progress}/batch_id={batch_id}"
-        if not storage.exists(spark, f"{progress_dir}/_SUCCESS"):
-            n_added = spark.read.parquet(out_dir).count()
-            counts = rule_counts.get
-            rules = ", ".join(f"{k} bigint" for k in counts)
-            spark.createDataFrame(
-                [(batch_id, stats.n_rows, stats.n_invalid, stats.n_late, n_added, stats.first_watermark, *counts.values())],
-                "batch_id bigint, n_rows bigint, n_invalid bigint, n_late bigint, n_added bigint, "
-                f"first_watermark timestamp, {rules}",
-            ).write.mode("overwrite").parquet(progress_dir)
-
-        # New state: the largest event time so far and the keys the next
-        # batches could still repeat (newer than the resulting watermark).
-        seen = [v for v in (prior_max, stats.batch_max) if v is not None]
-        max_seen = max(seen) if seen else None
-        if not storage.exists(spark, f"{state_dir}/_SUCCESS"):
-            new_keys = spark.read.parquet(out_dir).select("device_id", "event_time")
-            keys = prior_keys.unionByName(new_keys)
-            if max_seen is not None:
-                horizon = F.lit(max_seen).cast("timestamp") - F.make_dt_interval(
-                    F.lit(0), F.lit(0), F.lit(0), F.lit(self.delay_s)
-                )
-                keys = keys.where(F.col("event_time") > horizon)
-            state = keys.select(F.lit("key").alias("kind"), "device_id", "event_time").unionByName(
-                spark.createDataFrame([("max", None, max_seen)], "kind string, device_id string, event_time timestamp")
-            )
-            state.write.mode("overwrite").parquet(state_dir)
-            self._made_here.append(state_dir)
-            # Older state versions written by this run are no longer needed.
-            while len(self._made_here) > 2:
-                storage.delete(spark, self._made_here.pop(0))
+        if self.catalog_table:
+            spark.sql(f"ALTER TABLE {self.catalog_table} ADD IF NOT EXISTS PARTITION (batch_id={batch_id})")
+
+        kept = spark.read.schema(SILVER_SCHEMA).parquet(out_dir).agg(F.count("*"), F.max(micros)).first()
+        counts = rule_counts.get
+        rules = ", ".join(f"{k} bigint" for k in counts)
+        progress = spark.createDataFrame(
+            [(batch_id, stats.n_rows, stats.n_invalid, stats.n_late, kept[0], stats.first_watermark, *counts.values())],
+            "batch_id bigint, n_rows bigint, n_invalid bigint, n_late bigint, n_added bigint, "
+            f"first_watermark timestamp, {rules}",
+        )
+        storage.publish(spark, progress, f"{self.layout.silver_progress}/batch_id={batch_id}", self.layout.staging)
+
+        largest = lambda *values: max((x for x in values if x is not None), default=None)
+        continued = last == state.last_commit
+        before = state.newest_before_last if continued else largest(state.newest, stats.newest_before_last)
+        horizon = None if before is None else before - self.delay_s * 1_000_000
+        live = [*state.live, *([(batch_id, kept[1])] if kept[0] else [])]
+        live = [x for x in live if horizon is None or x[1] > horizon]
+        after = spark.createDataFrame([(largest(state.newest, stats.newest), last, before, live)], STATE_SCHEMA)
+        storage.publish(spark, after.coalesce(1), state_dir, self.layout.staging)
 
 
 def read_bronze_stream(spark: SparkSession, source: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -274,7 +287,8 @@ def run_pipeline(
 
 
 def stop_pipeline(queries: list[StreamingQuery]) -> None:
-    """Stop the streams, silver first, letting each finish its current batch."""
+    """Stop the streams, silver first. A batch that this interrupts is done again
+    on the next start."""
     for q in queries:
         if q.isActive:
             q.stop()

@@ -3,7 +3,9 @@ jobs work the same on local disk, HDFS or object stores."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -17,16 +19,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty if it is missing)."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
-def delete(spark: SparkSession, path: str) -> None:
-    """Recursively delete ``path``. Only for folders this process created."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+def publish(spark: SparkSession, frame: DataFrame, path: str, staging: str) -> None:
+    """Write ``frame`` below ``staging`` and move it to ``path`` in one step.
+    What is at ``path`` already is complete and stays."""
+    fs, target = _fs(spark, path)
+    if fs.exists(target):
+        return
+    _, draft = _fs(spark, f"{staging}/{uuid.uuid4().hex}")
+    frame.write.parquet(draft.toString())
+    fs.mkdirs(target.getParent())
+    if not fs.rename(draft, target):
+        raise OSError(f"can't move {draft} to {target}")
