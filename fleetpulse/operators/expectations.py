@@ -60,12 +60,6 @@ def rule_metric_columns(rules: tuple[Rule, ...] = SILVER_RULES) -> list[Column]:
     return cols
 
 
-def observe_rules(df: DataFrame, name: str, rules: tuple[Rule, ...] = SILVER_RULES) -> DataFrame:
-    """Attach the rule counters as observed metrics: they are collected as a
-    side effect of whatever action runs the plan, in batch and per stream batch."""
-    return df.observe(name, *rule_metric_columns(rules))
-
-
 def expectation_report(df: DataFrame, rules: tuple[Rule, ...] = SILVER_RULES) -> DataFrame:
     """One row per rule with its action and pass/fail counts, from a single scan."""
     counts = df.agg(*rule_metric_columns(rules))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.constants import SILVER_COLUMNS, WATERMARK_DELAY
+from fleetpulse.constants import SILVER_COLUMNS
 from fleetpulse.functions import epoch_to_timestamp, lag_ms
+from fleetpulse.functions.readings import AsOf, as_of_column
 from fleetpulse.operators.expectations import SILVER_RULES, Rule, apply_drop_rules
 
 # Columns that order copies of one reading: first commit wins, and the
@@ -53,19 +54,23 @@ def clean_readings(
     return keep_first_copy(typed).select(*SILVER_COLUMNS)
 
 
-def clean_readings_stream(
-    bronze_stream: DataFrame,
-    delay: str = WATERMARK_DELAY,
-    rules: tuple[Rule, ...] = SILVER_RULES,
-) -> DataFrame:
-    """Silver rows from a streaming bronze DataFrame with Spark's own operators:
-    a watermark on event time and watermark-bounded deduplication state.
-    Spark judges lateness per micro-batch; the pipeline in
-    ``fleetpulse.streaming`` judges it per ingest commit instead."""
-    valid = apply_drop_rules(bronze_stream, rules)
-    typed = typed_readings(valid, F.current_timestamp())
+def typed_valid(bronze: DataFrame) -> DataFrame:
+    """Typed readings that pass the drop rules, copies included."""
+    return typed_readings(apply_drop_rules(bronze, SILVER_RULES))
+
+
+def first_ingestions(bronze: DataFrame) -> DataFrame:
+    """``event_time`` and the first ``ingestion_time`` of each silver reading."""
     return (
-        typed.withWatermark("event_time", delay)
-        .dropDuplicates(["device_id", "event_time"])
-        .select(*SILVER_COLUMNS)
+        typed_valid(bronze)
+        .groupBy("device_id", "event_time")
+        .agg(F.min("ingestion_time").alias("ingestion_time"))
+        .select("event_time", "ingestion_time")
     )
+
+
+def since(bronze: DataFrame, minutes: int, as_of: AsOf) -> DataFrame:
+    """Raw rows whose event time isn't older than ``minutes`` before ``as_of``. All
+    copies of a reading share its event time, so none of them is lost."""
+    bound = F.unix_micros(as_of_column(as_of) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes)))
+    return bronze.where(F.col("event_time") >= bound / F.lit(1e6) - F.lit(0.001))

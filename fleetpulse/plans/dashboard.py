@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetpulse.functions.readings import AsOf
 from fleetpulse.plans import reports
@@ -22,33 +18,3 @@ def dashboard_datasets(silver: DataFrame, minute_agg: DataFrame, anoms: DataFram
         "dash_anomalies_recent": reports.dash_anomalies_recent(anoms, as_of),
         "dash_anomalies_by_sensor": reports.dash_anomalies_by_sensor(anoms, as_of),
     }
-
-
-def refresh_summary(datasets: dict[str, DataFrame]) -> DataFrame:
-    """One row per dataset with its row count, evaluated as a single plan so
-    shared inputs are scanned and shuffled once (exchange reuse)."""
-    out = None
-    for name, df in datasets.items():
-        counted = df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("dataset"), "n_rows")
-        out = counted if out is None else out.unionByName(counted)
-    return out
-
-
-def run_refresh_loop(
-    load: Callable[[], tuple[DataFrame, DataFrame, DataFrame]],
-    publish: Callable[[dict[str, list]], None],
-    interval_s: float = 10.0,
-    iterations: int | None = None,
-) -> None:
-    """Every ``interval_s`` seconds, read the current silver, aggregate and
-    anomaly tables through ``load``, compute the five datasets against the
-    current time and hand their rows to ``publish``. The datasets are small
-    by construction (bounded look-backs, top-k, per-type counts)."""
-    n = 0
-    while iterations is None or n < iterations:
-        started = time.monotonic()
-        silver, minute_agg, anoms = load()
-        datasets = dashboard_datasets(silver, minute_agg, anoms, None)
-        publish({name: df.collect() for name, df in datasets.items()})
-        n += 1
-        time.sleep(max(0.0, interval_s - (time.monotonic() - started)))

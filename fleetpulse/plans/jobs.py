@@ -10,20 +10,17 @@ query's start time.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetpulse.functions import is_anomaly
 from fleetpulse.functions.readings import AsOf
 from fleetpulse.operators import commit_watermark as cw
-from fleetpulse.operators import duplicates, fits, gold, profiles, registry, silver
+from fleetpulse.operators import duplicates, fits, gold, incidents, profiles, registry, silver
 from fleetpulse.operators.expectations import expectation_report as _expectation_report
-from fleetpulse.plans import reports
-from fleetpulse.session import apply_defaults
+from fleetpulse.plans import reports, written
+from fleetpulse.session import apply_defaults, new_run_folder
 from fleetpulse.sources import landing as landing_ops
-from fleetpulse.sources.tables import read_bronze, read_fleet, read_landing
+from fleetpulse.sources.tables import REMOTE, read_bronze, read_fleet, read_landing, read_table
 
 AS_OF_SETTING = "fleetpulse.as_of"
 _default_clock: AsOf = None
@@ -58,8 +55,8 @@ def silver_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def readings_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze to silver: typed, stamped, invalid rows dropped, one row per reading."""
-    return silver_rows(spark, folder)
+    """Write the silver table: typed, stamped, invalid rows dropped, one row per reading."""
+    return written.write_silver(spark, folder)
 
 
 def expectation_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,20 +65,32 @@ def expectation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def minute_agg(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-minute statistics by site and sensor type over silver."""
-    return gold.minute_aggregates(silver_rows(spark, folder))
+    """Write per-minute statistics by site and sensor type over silver."""
+    return written.write_minute_agg(spark, folder)
 
 
 def anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver rows with a device ALERT or a hard-threshold breach."""
-    return gold.anomalies(silver_rows(spark, folder))
+    """Write the silver rows with a device ALERT or a hard-threshold breach."""
+    return written.write_anomalies(spark, folder)
 
 
 # --- reports ------------------------------------------------------------------
 
 
+def _ingestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Event and ingestion time of each silver reading. Only the first commit of
+    a reading matters here, so this is a hash aggregate over three columns."""
+    return silver.first_ingestions(read_bronze(_session(spark), folder))
+
+
+def _recent_silver(spark: SparkSession, folder: str, minutes: int, clock: AsOf) -> DataFrame:
+    """Silver readings that a report over the last ``minutes`` may need. The
+    bound is set on the raw column, so the scan skips older row groups."""
+    return silver.clean_readings(silver.since(read_bronze(_session(spark), folder), minutes, clock))
+
+
 def freshness(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    return reports.freshness(silver_rows(spark, folder), report_clock(spark, as_of))
+    return reports.freshness(_ingestions(spark, folder), report_clock(spark, as_of))
 
 
 def freshness_by_site(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
@@ -89,11 +98,11 @@ def freshness_by_site(spark: SparkSession, folder: str, as_of: AsOf = None) -> D
 
 
 def dash_freshness(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    return reports.dash_freshness(silver_rows(spark, folder), report_clock(spark, as_of))
+    return reports.dash_freshness(_ingestions(spark, folder), report_clock(spark, as_of))
 
 
 def throughput(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    return reports.throughput(silver_rows(spark, folder), report_clock(spark, as_of))
+    return reports.throughput(_ingestions(spark, folder), report_clock(spark, as_of))
 
 
 def throughput_by_site(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
@@ -101,23 +110,58 @@ def throughput_by_site(spark: SparkSession, folder: str, as_of: AsOf = None) ->
 
 
 def recent_trends(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    return reports.recent_trends(minute_agg(spark, folder), report_clock(spark, as_of))
+    clock = report_clock(spark, as_of)
+    return reports.recent_trends(gold.minute_aggregates(_recent_silver(spark, folder, 15, clock)), clock)
 
 
 def recent_anomalies(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    return reports.recent_anomalies(anomalies(spark, folder), report_clock(spark, as_of))
+    clock = report_clock(spark, as_of)
+    return reports.recent_anomalies(gold.anomalies(_recent_silver(spark, folder, 10, clock)), clock)
 
 
 def dash_minute_trends(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    return reports.dash_minute_trends(minute_agg(spark, folder), report_clock(spark, as_of))
+    clock = report_clock(spark, as_of)
+    return reports.dash_minute_trends(gold.minute_aggregates(_recent_silver(spark, folder, 30, clock)), clock)
 
 
 def dash_anomalies_recent(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    return reports.dash_anomalies_recent(anomalies(spark, folder), report_clock(spark, as_of))
+    clock = report_clock(spark, as_of)
+    return reports.dash_anomalies_recent(gold.anomalies(_recent_silver(spark, folder, 30, clock)), clock)
 
 
 def dash_anomalies_by_sensor(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    return reports.dash_anomalies_by_sensor(anomalies(spark, folder), report_clock(spark, as_of))
+    clock = report_clock(spark, as_of)
+    return reports.dash_anomalies_by_sensor(gold.anomalies(_recent_silver(spark, folder, 30, clock)), clock)
+
+
+def dashboard_refresh(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Write all five dashboard datasets from one silver table; one row for each."""
+    return written.refresh_dashboard(spark, written.write_silver(spark, folder), report_clock(spark, as_of))
+
+
+def silver_table_reports(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Write the silver table once and answer the four saved reports from it."""
+    return written.silver_table_reports(spark, written.write_silver(spark, folder), report_clock(spark, as_of))
+
+
+# --- alerts ---------------------------------------------------------------------
+
+
+def anomaly_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    return incidents.anomaly_incidents(gold.anomalies(silver_rows(spark, folder)))
+
+
+def ingest_lag_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return incidents.ingest_lag_alerts(silver_rows(spark, folder))
+
+
+def site_outage_windows(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    both = read_bronze(_session(spark), folder).unionByName(read_table(spark, folder, REMOTE))
+    return incidents.site_outages(silver.typed_valid(both), report_clock(spark, as_of))
+
+
+def firmware_health(spark: SparkSession, folder: str) -> DataFrame:
+    return incidents.firmware_health(read_fleet(_session(spark), folder), silver_rows(spark, folder))
 
 
 # --- registry -----------------------------------------------------------------
@@ -177,7 +221,7 @@ def active_devices_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def anomalies_per_minute(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.anomalies_per_minute(anomalies(spark, folder))
+    return profiles.anomalies_per_minute(gold.anomalies(silver_rows(spark, folder)))
 
 
 def duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,19 +255,40 @@ def judged_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return cw.judge_rows(read_bronze(_session(spark), folder))
 
 
+def _drained(spark: SparkSession, folder: str, name: str, root: str | None = None, files_per_batch: int = 64):
+    """Run the continuous job over ``<folder>/sensor_bronze.parquet`` until its input
+    is used up. With the ``root`` of an earlier run it resumes from there."""
+    from fleetpulse.streaming import pipeline
+
+    layout = pipeline.PipelineLayout(root or new_run_folder(_session(spark), name))
+    bronze = pipeline.read_bronze_stream(spark, folder, "sensor_bronze.parquet", files_per_batch)
+    pipeline.run_pipeline(spark, bronze, layout, trigger="availableNow")
+    return pipeline, layout
+
+
 def readings_clean_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Silver as the stream leaves it: readings_clean minus late rows."""
-    return cw.stream_silver_rows(judged_bronze(spark, folder))
+    pipeline, layout = _drained(spark, folder, "silver_stream")
+    return pipeline.read_silver(spark, layout)
 
 
 def minute_agg_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Gold aggregates the stream has emitted: windows its watermark closed."""
-    s = readings_clean_stream(spark, folder)
-    return cw.closed_windows(gold.minute_aggregates(s), cw.valid_event_times(read_bronze(spark, folder)))
+    pipeline, layout = _drained(spark, folder, "minute_agg_stream")
+    return pipeline.read_minute_agg(spark, layout)
 
 
 def anomalies_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.anomalies(readings_clean_stream(spark, folder))
+    """Anomalies that the stream found in its silver table."""
+    pipeline, layout = _drained(spark, folder, "anomalies_stream")
+    return pipeline.read_anomalies(spark, layout)
+
+
+def bronze_to_gold_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Run the continuous job until all input is processed, and return each
+    pipeline table's row count. ``root`` resumes an earlier run."""
+    pipeline, layout = _drained(spark, folder, "bronze_to_gold", root)
+    return pipeline.table_counts(spark, layout)
 
 
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,51 +326,13 @@ def landing_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return landing_ops.landing_duplicates(read_landing(_session(spark), folder))
 
 
-def as_datetime(value: str) -> dt.datetime:
-    """Parse an ISO instant; naive values are taken as UTC."""
-    out = dt.datetime.fromisoformat(value)
-    return out if out.tzinfo else out.replace(tzinfo=dt.timezone.utc)
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("annotations", "F")]
-
-
-# --- stream jobs ---------------------------------------------------------------------
-
-
-def bronze_to_gold_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the continuous job over ``<folder>/sensor_bronze.parquet`` until all
-    input is processed, in a fresh folder under the checkpoint folder, and
-    return each pipeline table's final row count."""
-    from fleetpulse.session import new_run_folder
-    from fleetpulse.streaming import pipeline
-
-    root = new_run_folder(_session(spark), "bronze_to_gold")
-    layout = pipeline.PipelineLayout(root)
-    bronze = pipeline.read_bronze_stream(spark, folder, glob="sensor_bronze.parquet")
-    schema = "fleetpulse_" + root.rsplit("-", 1)[-1]
-    pipeline.run_pipeline(spark, bronze, layout, trigger="availableNow", schema=schema)
-    return pipeline.table_counts(spark, layout)
-
-
 def landing_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``<folder>/landing_records.parquet`` through validation into a
     fresh bronze table and return the accepted rows."""
     from fleetpulse.constants import READING_FIELDS
-    from fleetpulse.session import new_run_folder
     from fleetpulse.streaming import ingest
 
     layout = ingest.IngestLayout(new_run_folder(_session(spark), "landing_to_bronze"))
     source = ingest.read_landing_stream(spark, folder, glob="landing_records.parquet")
     ingest.start_ingest(source, layout, "availableNow").awaitTermination()
     return ingest.read_bronze_table(spark, layout).select("record_id", *READING_FIELDS)
-
-
-def dashboard_refresh(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    """All five dashboard datasets in one refresh; one row per dataset with
-    its row count (the datasets themselves come from ``dashboard_datasets``)."""
-    from fleetpulse.plans.dashboard import dashboard_datasets, refresh_summary
-
-    s = silver_rows(spark, folder)
-    datasets = dashboard_datasets(s, gold.minute_aggregates(s), gold.anomalies(s), report_clock(spark, as_of))
-    return refresh_summary(datasets)

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what each batch job returns.
 
 The files in ``sql/`` are written against views named like the raw tables
-(``sensor_bronze``, ``landing_records``, ``device_fleet``). Shared
+(``sensor_bronze``, ``landing_records``, ``device_fleet``, ``remote_bronze``). Shared
 definitions -- silver, the minute aggregate, anomalies and the stream's
 commit-by-commit judgement -- live in ``_tables.sql`` and are prepended as
 common table expressions. Used to cross-check the Spark jobs with an
@@ -28,6 +28,6 @@ def reference_sql(name: str, as_of: str) -> str:
     query = _text(name)
     if "{ingest_validate}" in query:
         query = query.replace("{ingest_validate}", _text("ingest_validate"))
-    query = query.replace("{as_of}", f"TIMESTAMP '{as_of}'")
     shared = "\n".join(line for line in _text("_tables").splitlines() if not line.startswith("--"))
-    return f"WITH {shared}\nSELECT * FROM (\n{query}\n) AS q"
+    statement = f"WITH {shared}\nSELECT * FROM (\n{query}\n) AS q"
+    return statement.replace("{as_of}", f"TIMESTAMP '{as_of}'")

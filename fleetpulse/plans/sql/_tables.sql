@@ -67,4 +67,12 @@ stream_silver AS (
            committed_at AS ingestion_time,
            (epoch_us(committed_at) - epoch_us(event_time)) / 1000.0 AS ingest_lag_ms
     FROM judged WHERE rn = 1 AND NOT late
+),
+site_minutes AS (
+    SELECT DISTINCT site, date_trunc('minute', make_timestamp(trunc(event_time * 1000000)::BIGINT)) AS minute
+    FROM (SELECT device_id, site, event_time::VARCHAR::DOUBLE AS event_time
+          FROM (SELECT device_id, site, event_time FROM sensor_bronze
+                UNION ALL SELECT device_id, site, event_time FROM remote_bronze))
+    WHERE device_id IS NOT NULL AND event_time IS NOT NULL AND NOT isnan(event_time)
+      AND make_timestamp(trunc(event_time * 1000000)::BIGINT) < {as_of}
 )

@@ -8,14 +8,16 @@ prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.constants import BRONZE_SCHEMA, FLEET_SCHEMA, LANDING_SCHEMA
 
 BRONZE = "sensor_bronze"
 LANDING = "landing_records"
 FLEET = "device_fleet"
+REMOTE = "remote_bronze"
 
-_SCHEMAS = {BRONZE: BRONZE_SCHEMA, LANDING: LANDING_SCHEMA, FLEET: FLEET_SCHEMA}
+_SCHEMAS = {BRONZE: BRONZE_SCHEMA, REMOTE: BRONZE_SCHEMA, LANDING: LANDING_SCHEMA, FLEET: FLEET_SCHEMA}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -102,6 +104,22 @@ def create_tables(spark: SparkSession, schema: str, locations: dict[str, str]) -
     return created
 
 
+def point_table(
+    spark: SparkSession, schema: str, table: str, path: str, properties: dict[str, object] | None = None
+) -> None:
+    """Let the catalog table name the files under ``path``, with its comment,
+    quality and further ``properties``. Files it named before stay where they are."""
+    qualified = f"{_quote(schema)}.{_quote(table)}"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(schema)}")
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    create_tables(spark, schema, {table: path})
+    if table == SILVER_TABLE:
+        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+    if properties:
+        listed = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
+        spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({listed})")
+
+
 def reset_tables(spark: SparkSession, schema: str, tables: list[str] | None = None) -> list[str]:
     """Empty the pipeline tables and keep their definitions. Their stream
     checkpoints must be replaced together with the data (see the streaming
@@ -118,10 +136,11 @@ def reset_tables(spark: SparkSession, schema: str, tables: list[str] | None = No
     return done
 
 
-def drop_tables(spark: SparkSession, schema: str, keep_data: bool = False) -> None:
-    """Stop active streams, then drop the namespace and its tables unless
-    ``keep_data`` is set."""
-    for query in spark.streams.active:
+def drop_tables(spark: SparkSession, schema: str, streams: list[StreamingQuery] = (), keep_data: bool = False) -> None:
+    """Stop the installation's own ``streams``, then drop the namespace and its
+    tables unless ``keep_data`` is set. The tables name files that lie outside the
+    catalog; these stay on disk."""
+    for query in streams:
         query.stop()
     if not keep_data:
         spark.sql(f"DROP SCHEMA IF EXISTS {_quote(schema)} CASCADE")

@@ -8,7 +8,7 @@ import datetime as dt
 import duckdb
 import pandas as pd
 
-TABLES = ("sensor_bronze", "landing_records", "device_fleet")
+TABLES = ("sensor_bronze", "landing_records", "device_fleet", "remote_bronze")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

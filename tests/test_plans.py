@@ -14,6 +14,7 @@ BATCH_JOBS = [
     for name, fn in inspect.getmembers(jobs, inspect.isfunction)
     if fn.__module__ == jobs.__name__
     and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
+    and not name.startswith("_")
     and name not in ("bronze_to_gold_stream", "landing_to_bronze", "silver_rows", "judged_bronze")
 ]
 
@@ -44,3 +45,18 @@ def test_report_filters_reach_the_silver_scan(spark):
 def test_top_k_is_not_a_full_sort(spark):
     df = jobs.recent_trends(spark, data_dir("sf0.001"), as_of=AS_OF)
     assert "TakeOrderedAndProject" in plan_text(df)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["recent_trends", "recent_anomalies", "dash_minute_trends", "dash_anomalies_recent", "dash_anomalies_by_sensor"],
+)
+def test_look_back_reaches_the_bronze_scan(spark, name):
+    text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001"), as_of=AS_OF))
+    assert "GreaterThanOrEqual(event_time" in text
+
+
+@pytest.mark.parametrize("name", ["freshness", "throughput", "dash_freshness"])
+def test_freshness_reads_three_columns(spark, name):
+    text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001"), as_of=AS_OF))
+    assert "ReadSchema: struct<device_id:string,event_time:double,committed_at:timestamp>" in text
