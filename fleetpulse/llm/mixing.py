@@ -81,6 +81,12 @@ def word_count(text: str) -> Column:
     return F.coalesce(between - before - after, F.lit(0)).cast("long")
 
 
+def _sent(table: DataFrame, rows: int, most: int = 100_000) -> DataFrame:
+    """Send a table of at most ``most`` rows to all tasks, so that the documents
+    need not be shuffled to meet it; a larger one is joined the usual way."""
+    return F.broadcast(table) if rows <= most else table
+
+
 def draw_documents(documents: DataFrame, mixture: Mixture = Mixture(), size: Column | None = None) -> DataFrame:
     """Decide how often the mixture takes each document, and into which shards.
 
@@ -117,7 +123,7 @@ def draw_documents(documents: DataFrame, mixture: Mixture = Mixture(), size: Col
         "source string, rank int, source_size long, target double, blocks int",
     )
     named = rows.withColumnRenamed("source", "own_source")
-    rows = named.join(plan, F.col("own_source").eqNullSafe(F.col("source"))).withColumn(
+    rows = named.join(_sent(plan, len(sources)), F.col("own_source").eqNullSafe(F.col("source"))).withColumn(
         "block", F.expr("block % blocks")
     )
 
@@ -149,7 +155,7 @@ def draw_documents(documents: DataFrame, mixture: Mixture = Mixture(), size: Col
         cut = own.pop() if key in parts else None
         table.append((*key, own, cut, parts.get(key)))
     fates = spark.createDataFrame(table, "rank int, block int, shards array<int>, cut int, part double")
-    rows = rows.join(fates, ["rank", "block"])
+    rows = rows.join(_sent(fates, len(table)), ["rank", "block"])
 
     kept = ["row", "size", "source_size", "target", "shards"]
     part = rows.where("part IS NOT NULL").select(*kept, "rank", "cut", "part", "draw")
