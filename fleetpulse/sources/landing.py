@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.constants import NUMBER_FIELDS, READING_FIELDS, REQUIRED_FIELDS, STRING_FIELDS
+from fleetpulse.constants import READING_FIELDS, REQUIRED_FIELDS, STRING_FIELDS
 
 MALFORMED = "malformed"
 MISSING_REQUIRED = "missing_required"

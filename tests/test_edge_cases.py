@@ -3,7 +3,6 @@
 import datetime as dt
 import math
 
-from pyspark.sql import functions as F
 
 from fleetpulse.operators import commit_watermark as cw
 from fleetpulse.operators import gold, profiles, silver
