@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -43,6 +43,7 @@ CLASSES = np.zeros(256, np.int32)
 CLASSES[0x61:0x7B] = CLASSES[0x41:0x5B] = np.arange(1, 27)
 CLASSES[0x80:] = 27
 LONGEST_STEM = 8
+MOST_REMEMBERED = 300_000  # words or terms a task holds before it starts anew
 
 
 def _symbol(letter: str) -> int:
@@ -179,32 +180,33 @@ def fit(documents: DataFrame, labelled: DataFrame, most_labelled: int = 20_000)
     labelled = saved(_one_of_each(labelled))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, set[str]] = {}
-        seen = Counter(), Counter()
         speller = shared.value
+        places = {"": 0}  # where each term is counted; "" stands for all texts
+        known: dict[str, tuple[int, ...]] = {}
+        seen = np.zeros((2, 1), np.int64)
+
+        def placed(words: Iterable[str]) -> tuple[int, ...]:
+            return tuple({places.setdefault(x, len(places)) for word in words for x in stems(word)})
 
         def counted() -> pa.RecordBatch:
-            terms = list(seen[0] | seen[1])
-            columns = [terms, [seen[1][x] for x in terms], [seen[0][x] for x in terms]]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(x, kind) for x, kind in zip(columns, (pa.string(), pa.int64(), pa.int64()))],
-                ["term", "toxic", "clean"],
-            )
+            clean, toxic = seen[:, : len(places)]
+            columns = [pa.array(places, pa.string()), pa.array(toxic), pa.array(clean)]
+            return pa.RecordBatch.from_arrays(columns, ["term", "toxic", "clean"])
 
         for piece in pieces(batches):
             for text, toxic in zip(piece["text"].to_pylist(), piece["toxic"].to_pylist()):
                 text = (text or "").lower()
-                own = {x for word in speller.spaced_words(text) for x in stems(word)}
+                own = {0, *placed(speller.spaced_words(text))}
                 for written in set(text.split()):
                     if written not in known:
-                        known[written] = {x for word in speller.forms(written) for x in stems(word)}
-                    own |= known[written]
-                seen[toxic].update(own)
-                seen[toxic][""] += 1
-            if len(seen[0]) + len(seen[1]) > 1_000_000:
+                        known[written] = placed(speller.forms(written))
+                    own.update(known[written])
+                if len(places) > seen.shape[1]:
+                    seen = np.pad(seen, ((0, 0), (0, len(places))))
+                seen[toxic, list(own)] += 1
+            if len(places) > MOST_REMEMBERED:
                 yield counted()
-                seen = Counter(), Counter()
-                known.clear()
+                places, known, seen = {"": 0}, {}, np.zeros((2, 1), np.int64)
         yield counted()
 
     terms = (
@@ -300,7 +302,7 @@ def with_scores(rows: DataFrame, model: ToxicityModel) -> DataFrame:
                         toxic[written] = chance
                     clean *= 1.0 - toxic[written]
                 scores.append(1.0 - clean)
-            if len(harmless) + len(toxic) > 1_000_000:
+            if len(harmless) + len(toxic) > MOST_REMEMBERED:
                 harmless.clear()
                 toxic.clear()
             yield pa.RecordBatch.from_arrays([*piece.columns[:-1], pa.array(scores, pa.float64())], names)
