@@ -1,4 +1,4 @@
-"""Reading the raw tables, and creating, resetting and dropping the pipeline tables.
+"""Reading the raw tables, and creating the pipeline tables.
 
 Raw tables live as Parquet under a folder given by the caller
 (``<folder>/<name>.parquet``). Reads return lazy DataFrames so Catalyst
@@ -8,7 +8,6 @@ prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.constants import BRONZE_SCHEMA, FLEET_SCHEMA, LANDING_SCHEMA
 
@@ -118,29 +117,3 @@ def point_table(
     if properties:
         listed = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
         spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({listed})")
-
-
-def reset_tables(spark: SparkSession, schema: str, tables: list[str] | None = None) -> list[str]:
-    """Empty the pipeline tables and keep their definitions. Their stream
-    checkpoints must be replaced together with the data (see the streaming
-    module), otherwise a restarted stream skips or repeats batches."""
-    done = []
-    for table in tables or list(TABLE_DDL):
-        qualified = f"{_quote(schema)}.{_quote(table)}"
-        if spark.catalog.tableExists(f"{schema}.{table}"):
-            # The tables are external (they name a location), where TRUNCATE is not
-            # allowed; a static overwrite with no rows empties them instead.
-            empty = spark.createDataFrame([], spark.table(qualified).schema)
-            empty.write.insertInto(qualified, overwrite=True)
-            done.append(f"{schema}.{table}")
-    return done
-
-
-def drop_tables(spark: SparkSession, schema: str, streams: list[StreamingQuery] = (), keep_data: bool = False) -> None:
-    """Stop the installation's own ``streams``, then drop the namespace and its
-    tables unless ``keep_data`` is set. The tables name files that lie outside the
-    catalog; these stay on disk."""
-    for query in streams:
-        query.stop()
-    if not keep_data:
-        spark.sql(f"DROP SCHEMA IF EXISTS {_quote(schema)} CASCADE")

@@ -19,6 +19,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself, if it is still there."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
+def count_data_files(spark: SparkSession, path: str) -> int:
+    """Parquet files anywhere below ``path``; 0 if it doesn't exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return 0
+    files, found = fs.listFiles(p, True), 0
+    while files.hasNext():
+        found += files.next().getPath().getName().endswith(".parquet")
+    return found
+
+
 def publish(spark: SparkSession, frame: DataFrame, path: str, staging: str) -> None:
     """Write ``frame`` below ``staging`` and move it to ``path`` in one step.
     What is at ``path`` already is complete and stays."""

@@ -8,15 +8,13 @@ from fleetpulse.sources.tables import (
     ANOMALIES_TABLE,
     SILVER_TABLE,
     create_tables,
-    drop_tables,
     read_landing,
-    reset_tables,
 )
 from fleetpulse.streaming import ingest
 from tests.conftest import data_dir
 
 
-def test_create_twice_reset_and_drop(spark):
+def test_create_twice(spark):
     root = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
     locations = {SILVER_TABLE: f"{root}/silver", ANOMALIES_TABLE: f"{root}/anomalies"}
     assert create_tables(spark, "ddl_check", locations) == create_tables(spark, "ddl_check", locations)
@@ -27,10 +25,7 @@ def test_create_twice_reset_and_drop(spark):
     assert spark.table("ddl_check.sensor_anomalies").count() == 1
     props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES ddl_check.sensor_anomalies").collect()}
     assert props["quality"] == "gold"
-    reset_tables(spark, "ddl_check", [ANOMALIES_TABLE])
-    assert spark.table("ddl_check.sensor_anomalies").count() == 0
-    drop_tables(spark, "ddl_check")
-    assert not spark.catalog.databaseExists("ddl_check")
+    spark.sql("DROP SCHEMA ddl_check CASCADE")
 
 
 def test_ingest_stream_resumes_without_loss_or_repeats(spark):
