@@ -20,14 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.llm.words import pieces
 
-# Elements whose content is never text of the page.
+ATTRIBUTE_TEXT = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+"
+# Comments and elements of raw text, which run to the end of the page if nothing
+# ends them, then tags. A raw element written as <script/> has no content.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|svg|math|iframe|object|select|textarea|button)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    rf"|<(script|style|title|iframe|textarea)(?=[\s/>])(?!{ATTRIBUTE_TEXT}(?<=/)>).*?(?:</\1(?=[\s/>])[^>]*(?:>|\Z)|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*)({ATTRIBUTE_TEXT})>"
     r"|<[/!?a-z][^>]*(?:>|\Z)",
     re.S | re.I,
 )
+RAW = frozenset("script style title iframe textarea".split())
+# Elements with markup inside that is never text of the page.
+EMBEDDED = frozenset("noscript template svg math object select button".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp "
     "small span strike strong sub sup time tt u var wbr img".split()
@@ -98,6 +103,23 @@ def _place(name: str, attributes: str) -> int:
     return 1 if name in ("article", "main") or named & CONTENT_NAMES else 0
 
 
+def _embedded(tags: list[re.Match]) -> dict[int, int]:
+    """Where embedded elements start and end. Those that are never closed are
+    left out, so they hide nothing of the page."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {name: [] for name in EMBEDDED}
+    for tag in tags:
+        name = (tag[3] or "").lower()
+        if name not in EMBEDDED:
+            continue
+        if not tag[2]:
+            if name not in ("svg", "math") or not tag[4].endswith("/"):
+                opened[name].append(tag.start())
+        elif opened[name]:
+            ends[opened[name].pop()] = tag.end()
+    return ends
+
+
 def text_blocks(page: str) -> list[tuple[str, float, int]]:
     """Text, link density and place of each block of a page."""
     blocks: list[tuple[str, float, int]] = []
@@ -117,13 +139,19 @@ def text_blocks(page: str) -> list[tuple[str, float, int]]:
         parts.clear()
         linked.clear()
 
-    for tag in MARKUP.finditer(page):
+    tags = list(MARKUP.finditer(page))
+    embedded = _embedded(tags)
+    for tag in tags:
+        if tag.start() < at:  # inside an embedded element
+            continue
         if tag.start() > at:
             parts.append(page[at : tag.start()])
             if in_link:
                 linked.append(parts[-1])
-        at = tag.end()
+        at = embedded.get(tag.start(), tag.end())
         name = (tag[3] or "").lower()
+        if name in EMBEDDED or name in RAW:
+            continue
         if name == "a":
             in_link = not tag[2]
         if name == "br":

@@ -11,6 +11,10 @@ PAGES = {
     <section id="comments"><p>{WORDS}</p></section></body>""": (WORDS * 5).strip(),
     f"<article title='a > b'>{WORDS}<!-- <p>no</p> --> 1 < 2 <style>p{{}}</style></article": WORDS + "1 < 2",
     f"<main><p>{WORDS}</main><footer>{WORDS * 4}</footer>": WORDS.strip(),
+    f"""<article>{WORDS}<svg class="x" /><svg-icon></svg-icon><p>{WORDS}</p><button-group><button type=submit>Send
+    </button></button-group>{WORDS}<svg><title/><svg><text>no</text></svg><style/><text>no</text></svg><select-box>{WORDS}
+    </select-box><button>{WORDS}<template><p>no</p></template><button>no</button>{WORDS}<math/><script src=a />{WORDS}
+    <style>no</style ><script-x>{WORDS}</script-x><script>no</article>""": (WORDS * 8).strip(),
     "": "",
     None: "",
     "<p": "",
