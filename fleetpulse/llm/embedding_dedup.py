@@ -7,9 +7,11 @@ that holds near duplicates only is saturated and may grow to twice its length.
 After each round a sample of vectors is compared with all others, and rounds go
 on until the graph joins nearly all pairs that this audit finds.
 
-Pairs above the threshold join vectors into components. Links are then counted
-exactly inside each component, in blocks, so large groups of copies neither meet
-in one task nor are written out pair by pair.
+Pairs above the threshold join vectors into components. As full lists can hide
+farther near duplicates, all vectors of a label are then compared in blocks. This
+counts every link and joins the components that the graph left apart, so the
+result is exact. Large groups of copies neither meet in one task nor are written
+out pair by pair, as only links between components are named.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ class Search:
     least_recall: float = 0.98
     audited: int = 200
     most_rounds: int = 8
-    most_members: int = 2048  # of a component in one task
+    most_members: int = 2048  # of a label in one block
 
 
 def _units(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -169,31 +171,54 @@ def recall(nodes: DataFrame, components: DataFrame, search: Search) -> float:
     return x[1] / x[0] if x[0] else 1.0
 
 
-def count_links(nodes: DataFrame, components: DataFrame, search: Search) -> DataFrame:
-    """For each vector the number of others in its component that it is linked
-    with, copies included. Large components are compared block by block."""
-    members = nodes.join(components, "id")
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / search.most_members).alias("blocks"))
-    members = members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
-    each = members.withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
-    kept = ["id", "copies", "vector"]
-    asked = each.select(F.xxhash64("component", "own", "block").alias("meeting"), F.lit(True).alias("asks"), *kept)
-    given = each.select(F.xxhash64("component", "block", "own").alias("meeting"), F.lit(False).alias("asks"), *kept)
+def compared(nodes: DataFrame, components: DataFrame, search: Search) -> DataFrame:
+    """Compare all vectors of equal label and length, block by block.
+
+    Returns ``id``, ``joined`` and ``links``. Where ``joined`` is null, ``links``
+    counts the rows that vector ``id`` is linked with, its own copies included.
+    Other rows name two components that a link joins.
+    """
+    named = nodes.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = nodes.groupBy("kind").agg(F.ceil(F.count("*") / search.most_members).alias("blocks"))
+    large = F.broadcast(sizes.where("blocks > 1"))  # at most one for every most_members vectors
+    named = named.join(large, "kind", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    named = named.withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+    each = named.withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
+    meetings = each.select(
+        F.xxhash64("kind", F.least("own", "block"), F.greatest("own", "block")).alias("meeting"),
+        F.signum(F.col("own") - F.col("block")).cast("int").alias("side"),  # 0 where a block meets itself
+        "id", "component", "copies", "vector",
+    )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "meeting", 1024):
-            asks, copies, ids = table["asks"].to_numpy(), table["copies"].to_numpy(), table["id"].to_numpy()
-            links = np.zeros(len(ids), np.int64)
-            vectors = table["vector"].combine_chunks()
+            sides, ids, components, copies = (table[x].to_numpy() for x in ("side", "id", "component", "copies"))
+            vectors, links, joined = table["vector"].combine_chunks(), np.zeros(len(ids)), [np.zeros((0, 2), np.int64)]
             for own in _groups(table["meeting"].to_numpy()):
-                units, asking = _units(vectors.slice(own.start, own.stop - own.start)), asks[own]
-                near = units[asking] @ units[~asking].T >= search.threshold
-                near |= ids[own][asking][:, None] == ids[own][~asking]
-                links[own.start + np.flatnonzero(asking)] = near @ copies[own][~asking]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[asks]), pa.array(links[asks])], ["id", "links"])
-
-    meetings = asked.union(given).repartition("meeting").sortWithinPartitions("meeting")
-    return meetings.mapInArrow(compare, "id long, links long").groupBy("id").agg((F.sum("links") - 1).alias("n_links"))
+                units, side = _units(vectors.slice(own.start, own.stop - own.start)), sides[own]
+                asking, given = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+                others = units[given]
+                for at in range(0, len(asking), 256):
+                    part = asking[at : at + 256]
+                    near = units[part] @ others.T >= search.threshold
+                    near |= part[:, None] == given
+                    rows, columns = np.nonzero(near)
+                    rows, columns = own.start + part[rows], own.start + given[columns]
+                    links[own] += np.bincount(rows - own.start, copies[columns], len(side))
+                    if side[0]:
+                        links[own] += np.bincount(columns - own.start, copies[rows], len(side))
+                    apart = components[rows] != components[columns]
+                    if apart.any():
+                        joined.append(np.unique(np.c_[components[rows[apart]], components[columns[apart]]], axis=0))
+            pairs = np.unique(np.concatenate(joined), axis=0)
+            none = pa.nulls(len(ids), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(ids), none, pa.array(links.astype(np.int64))], ["id", "joined", "links"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(np.zeros(len(pairs), np.int64))], ["id", "joined", "links"]
+            )
+
+    found = meetings.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compare, "id long, joined long, links long")
+    return found.groupBy("id", "joined").agg(F.sum("links").alias("links"))
 
 
 def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> DataFrame:
@@ -226,15 +251,16 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Dat
         components = saved(connected_components(near, "id", "other"))
         if recall(nodes, components, search) >= search.least_recall:
             break
+    found = saved(compared(nodes, components, search))
+    links = found.where("joined IS NULL").select("id", (F.col("links") - 1).alias("n_links"))
+    joined = connected_components(found.where("joined IS NOT NULL"), "id", "joined")
+    joined = joined.select(F.col("id").alias("part"), F.col("component").alias("whole"))
     classes = (
         nodes.join(components, "id", "left")
-        .join(count_links(nodes, components, search), "id", "left")
-        .select(
-            F.col("id").alias("node"),
-            "least",
-            F.coalesce("component", "id").alias("component"),
-            F.coalesce("n_links", F.col("copies") - 1).alias("n_links"),
-        )
+        .withColumn("part", F.coalesce("component", "id"))
+        .join(joined, "part", "left")
+        .join(links, "id")
+        .select(F.col("id").alias("node"), "least", F.coalesce("whole", "part").alias("component"), "n_links")
     )
     smallest = classes.groupBy("component").agg(F.min("least").alias("component_id"))
     classes = classes.join(smallest, "component").select("node", "n_links", "component_id")

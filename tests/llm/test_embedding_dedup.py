@@ -44,10 +44,19 @@ def test_finds_links_and_components(spark, most_members):
     rows += [(6000, rows[3][1], None, "x"), rows[3]]
     found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), Search(most_members=most_members)).collect()
     got, expected = sorted(map(tuple, found)), plain(rows)
-    assert [x[0] for x in got] == [x[0] for x in expected]
-    links = sum(x[1] for x in expected)
-    assert sum(x[1] for x in got) >= 0.97 * links and all(a[1] <= b[1] for a, b in zip(got, expected))
-    assert sum(a == b for a, b in zip(got, expected)) >= 0.97 * len(rows)
+    assert got == expected
+
+
+@pytest.mark.parametrize("most_members", [11, 2048])
+def test_joins_tight_groups_that_lie_near_each_other(spark, most_members):
+    rng = np.random.default_rng(3)
+    axes = np.linalg.qr(rng.standard_normal((64, 64)))[0]
+    centers = [axes[0], 0.985 * axes[0] + np.sqrt(1 - 0.985**2) * axes[1], axes[2]]
+    vectors = [c + rng.standard_normal(64) * 0.002 for c in centers for _ in range(40)]
+    rows = [(i, x.tolist(), 1, "x") for i, x in enumerate(vectors)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), Search(most_members=most_members)).collect()
+    assert sorted(map(tuple, found)) == plain(rows)
+    assert {x.component_id for x in found} == {0, 80}
 
 
 def test_no_vectors(spark):
