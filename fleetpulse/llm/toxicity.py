@@ -4,8 +4,9 @@ Writers hide words behind look-alike signs (``1d10t``), spaces between letters
 and repeated letters. Such spots are treated as the output of a noisy channel:
 each sign may stand for several letters or none, which gives a lattice of
 spellings, and a Viterbi search picks the likeliest one under a character
-trigram model of the corpus. Words without such signs have one spelling only
-and need no search.
+trigram model of the corpus. Doubled letters and words of signs only may be
+ordinary, so they are searched where clean texts seldom hold them as written.
+Other words have one spelling only and need no search.
 
 Scores come from terms (words, or beginnings of words, for families of word
 forms) that labelled texts show to mark toxic documents.
@@ -35,6 +36,9 @@ LOOK_ALIKES = {
     ".": [""], "-": [""], "_": [""], "'": [""],
 }
 DISGUISED = re.compile(r"[^\W\d_][\d@$!|+€*#._\-']+[^\W\d_]|[\d@$!|+€*#]+[^\W\d_]|(.)\1\1|[^\W\d_][\d@$|+€*#]")
+DOUBLED = re.compile(r"([^\W\d_])\1")
+SIGNS = re.compile(r"[\d@$!|+€*#.\-_']*[@$!|+€*#][\d@$!|+€*#.\-_']*")
+AMOUNT = re.compile(r"[$€+#\-]*\d[\d.\-]*[$€+*#]*|(.)\1*")  # prices, numbers and rows of one sign
 SPACED = re.compile(r"(?<![^\W_])(?:[^\W_@$!*]|[@$!*])(?:[ .\-_*]{1,2}(?:[^\W_]|[@$!*])(?![^\W_@$!*])){3,}")
 DECORATION = re.compile(r"([^\w\s])\1{2,}[^\w\s]*$")
 EDGES = ".,;:!?\"'()[]{}<>«»…-_*~"
@@ -55,6 +59,7 @@ class Speller:
     """Restores disguised words. ``costs`` are the trigram model's negative logs."""
 
     costs: np.ndarray
+    ordinary: frozenset[str] | None = None  # words to take as written; without them only clear disguises are searched
     rows: list = field(init=False)
 
     def __post_init__(self) -> None:
@@ -98,7 +103,8 @@ class Speller:
     def forms(self, written: str) -> tuple[str, ...]:
         """A lower-case word without its punctuation, and what it may disguise."""
         word = DECORATION.sub("", written).strip(EDGES)
-        if DISGUISED.search(word) and any(x.isalpha() for x in word):
+        clear = DISGUISED.search(word) and any(x.isalpha() for x in word)
+        if clear or self.ordinary is not None and may_disguise(word) and word not in self.ordinary:
             return (word, *self.restore(word).split())
         return (word,) if word else ()
 
@@ -108,6 +114,11 @@ class Speller:
         return [word for run in runs for word in self.restore(run).split()]
 
 
+def may_disguise(word: str) -> bool:
+    """Whether ``word`` has a doubled letter or is made of look-alike signs only."""
+    return bool(DOUBLED.search(word) or SIGNS.fullmatch(word) and not AMOUNT.fullmatch(word))
+
+
 def stems(word: str) -> list[str]:
     """A word and its beginnings, which are marked with a dash."""
     return [word, *(word[:n] + "-" for n in range(3, min(len(word), LONGEST_STEM) + 1))]
@@ -226,7 +237,15 @@ def fit(documents: DataFrame, labelled: DataFrame, most_labelled: int = 20_000)
     found = kept.orderBy(F.desc(surprise), "term").limit(20_000).collect()
     sure = {x.term: (x.toxic + 0.1) / (x.toxic + x.clean + 0.2) for x in found if not x.clean or _least_share(x.toxic, x.clean) >= 0.9}
     doubtful = {x.term: (x.toxic + 0.1) / (x.toxic + x.clean + 0.2) for x in found if x.term not in sure}
-    return ToxicityModel(speller, sure | _needed(labelled, speller, sure, doubtful), 0.25 * rate)
+    terms_kept = sure | _needed(labelled, speller, sure, doubtful)
+    return ToxicityModel(Speller(speller.costs, _ordinary(terms)), terms_kept, 0.25 * rate)
+
+
+def _ordinary(terms: DataFrame) -> frozenset[str]:
+    """Words that look disguised but stand in several texts, most of them clean."""
+    usual = terms.where("clean > 1 AND clean > toxic AND NOT endswith(term, '-')")
+    usual = usual.where(F.col("term").rlike(r"(\p{L})\1|^[^\p{L}]+$"))
+    return frozenset(x.term for x in usual.select("term").collect())
 
 
 def _least_share(toxic: int, clean: int) -> float:

@@ -33,6 +33,23 @@ def test_restores_disguised_insults_and_leaves_clean_texts(spark):
         assert 0 <= row.score <= 1 and (row.score >= 0.3) == row.toxic, row
 
 
+def test_restores_doubled_letters_and_words_of_signs(spark):
+    # Invented chat lines with made-up insults; "blottag" is an ordinary word in them.
+    swap = {"grobnik": "blotag", "schmolt": "tashles"}
+    rows = []
+    for i, text, toxic in texts(900, 4):
+        for a, b in swap.items():
+            text = text.replace(a, b)
+        rows.append((i, text + ("" if toxic else " balloon") + (" blottag" if i % 5 == 1 else ""), toxic))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(frame, frame)
+    toxic = ["you bblotag", "blootag", "such a 8|07@9", "ttashles", "tasshles", "+@$#|€$", "blotagg"]
+    clean = ["blottag", "balloon", "the green hills", "$17", "#1", "+49-170", "1010", "***", "17€", "look, a little book of poodles"]
+    cases = spark.createDataFrame([(x, int(x in toxic)) for x in toxic + clean], "text string, toxic int")
+    for row in toxicity.with_scores(cases.withColumn("written", cases.text), model).collect():
+        assert (row.score >= 0.3) == row.toxic, row
+
+
 def test_filter_keeps_columns_and_works_without_labels(spark):
     rows = texts(400, 3)
     documents = spark.createDataFrame([(i, t, 0.5) for i, t, _ in rows], "doc_id long, text string, score double")
