@@ -9,8 +9,8 @@ split by a prefix into subtrees that fit into memory:
   hash stands for it. Equal windows choose equal runs, so the subtrees of
   different runs share no deep node. Runs found in one document only cannot
   lead to a repeat, and their suffixes are left out.
-* A subtree is built from its suffixes' path labels; each of its deep nodes
-  keeps the smallest document id below it.
+* Of a subtree only the nodes at window depth are made, by sorting hashes of the
+  windows; each keeps the smallest document id below it.
 * Where one run has more than ``most_rows`` suffixes, the prefix is extended to
   the full window. Such a subtree is a single deep node, of which only the
   smallest id is needed, and that is aggregated before the shuffle.
