@@ -16,6 +16,7 @@ come first; repeated ids stand next to each other. Other columns are ignored.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -138,7 +139,10 @@ class WordCodes:
         return np.insert(self.ids[source], ends, END_ID), np.diff(ends, prepend=0) + 1
 
 
-_KNOWN: dict[str, WordCodes] = {}  # shared by all tasks of a worker process
+@functools.cache
+def known_words(path: str) -> WordCodes:
+    """The words met by all tasks of this worker process."""
+    return WordCodes(path)
 
 
 def _segment(part: int, number: int, doc_ids: list, sizes: list[int], ids: np.ndarray) -> dict:
@@ -171,7 +175,7 @@ def write_token_file(documents: DataFrame, path: str, tokenizer: str) -> None:
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _KNOWN.get(tokenizer) or _KNOWN.setdefault(tokenizer, WordCodes(tokenizer))
+        known = known_words(tokenizer)
         doc_ids, sizes, held, part, number = [], [], [], 0, 0
 
         def written() -> pa.RecordBatch:
