@@ -67,7 +67,7 @@ def with_fingerprints(documents: DataFrame, columns: list[str], shingle: int = 3
     schema = StructType([*rows.schema.fields[:-1], StructField("fingerprint", LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "_text"):
+        for piece in pieces(batches, "_text", 1 << 20):
             found = fingerprint_texts(piece["_text"], shingle).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [*piece.columns[:-1], pa.array(found)], [*columns, "fingerprint"]

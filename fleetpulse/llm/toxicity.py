@@ -47,7 +47,7 @@ CLASSES = np.zeros(256, np.int32)
 CLASSES[0x61:0x7B] = CLASSES[0x41:0x5B] = np.arange(1, 27)
 CLASSES[0x80:] = 27
 LONGEST_STEM = 8
-MOST_REMEMBERED = 300_000  # words or terms a task holds before it starts anew
+MOST_REMEMBERED = 60_000  # words or terms a task holds before it starts anew
 
 
 def _symbol(letter: str) -> int:
@@ -204,7 +204,7 @@ def fit(documents: DataFrame, labelled: DataFrame, most_labelled: int = 20_000)
             columns = [pa.array(places, pa.string()), pa.array(toxic), pa.array(clean)]
             return pa.RecordBatch.from_arrays(columns, ["term", "toxic", "clean"])
 
-        for piece in pieces(batches):
+        for piece in pieces(batches, most=1 << 20):
             for text, toxic in zip(piece["text"].to_pylist(), piece["toxic"].to_pylist()):
                 text = (text or "").lower()
                 own = {0, *placed(speller.spaced_words(text))}
@@ -305,7 +305,7 @@ def with_scores(rows: DataFrame, model: ToxicityModel) -> DataFrame:
         model = shared.value
         harmless: set[str] = set()  # words seen before
         toxic: dict[str, float] = {}
-        for piece in pieces(batches):
+        for piece in pieces(batches, most=1 << 20):
             scores = []
             for text in piece["text"].to_pylist():
                 text = (text or "").lower()
