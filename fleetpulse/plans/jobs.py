@@ -20,7 +20,17 @@ from fleetpulse.operators.expectations import expectation_report as _expectation
 from fleetpulse.plans import reports, written
 from fleetpulse.session import apply_defaults, new_run_folder
 from fleetpulse.sources import landing as landing_ops
-from fleetpulse.sources.tables import REMOTE, read_bronze, read_fleet, read_landing, read_table
+from fleetpulse.sources.tables import (
+    ANOMALIES_TABLE,
+    MINUTE_AGG_TABLE,
+    REMOTE,
+    SILVER_TABLE,
+    point_table,
+    read_bronze,
+    read_fleet,
+    read_landing,
+    read_table,
+)
 
 AS_OF_SETTING = "fleetpulse.as_of"
 _default_clock: AsOf = None
@@ -255,42 +265,62 @@ def judged_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return cw.judge_rows(read_bronze(_session(spark), folder))
 
 
-def _drained(spark: SparkSession, folder: str, name: str, root: str | None = None, files_per_batch: int = 64):
+def _drained(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    gold_tables: tuple[str, ...] = (MINUTE_AGG_TABLE, ANOMALIES_TABLE),
+    root: str | None = None,
+    files_per_batch: int = 64,
+):
     """Run the continuous job over ``<folder>/sensor_bronze.parquet`` until its input
-    is used up. With the ``root`` of an earlier run it resumes from there."""
+    is used up, and let the catalog tables name what it wrote. With the ``root`` of
+    an earlier run it resumes from there."""
     from fleetpulse.streaming import pipeline
 
     layout = pipeline.PipelineLayout(root or new_run_folder(_session(spark), name))
+    pipeline.ensure_tables(spark, layout)
+    for table in (SILVER_TABLE, *gold_tables):
+        point_table(spark, written.SCHEMA, table, layout.table(table))
     bronze = pipeline.read_bronze_stream(spark, folder, "sensor_bronze.parquet", files_per_batch)
-    pipeline.run_pipeline(spark, bronze, layout, trigger="availableNow")
+    pipeline.run_pipeline(spark, bronze, layout, "availableNow", written.SCHEMA, gold_tables)
     return pipeline, layout
 
 
 def readings_clean_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Silver as the stream leaves it: readings_clean minus late rows."""
-    pipeline, layout = _drained(spark, folder, "silver_stream")
+    pipeline, layout = _drained(spark, folder, "silver_stream", ())
     return pipeline.read_silver(spark, layout)
 
 
 def minute_agg_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Gold aggregates the stream has emitted: windows its watermark closed."""
-    pipeline, layout = _drained(spark, folder, "minute_agg_stream")
+    pipeline, layout = _drained(spark, folder, "minute_agg_stream", (MINUTE_AGG_TABLE,))
     return pipeline.read_minute_agg(spark, layout)
 
 
 def anomalies_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Anomalies that the stream found in its silver table."""
-    pipeline, layout = _drained(spark, folder, "anomalies_stream")
+    pipeline, layout = _drained(spark, folder, "anomalies_stream", (ANOMALIES_TABLE,))
     return pipeline.read_anomalies(spark, layout)
 
 
 def bronze_to_gold_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Run the continuous job until all input is processed, and return each
     pipeline table's row count. ``root`` resumes an earlier run."""
-    pipeline, layout = _drained(spark, folder, "bronze_to_gold", root)
+    pipeline, layout = _drained(spark, folder, "bronze_to_gold", root=root)
     return pipeline.table_counts(spark, layout)
 
 
+def late_data_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the continuous job, then add the readings it dropped as late to its tables.
+    Returns the per-minute rows that this changed."""
+    from fleetpulse.streaming.repair import repair_late_data
+
+    _, layout = _drained(spark, folder, "late_data_repair")
+    return repair_late_data(spark, layout, written.SCHEMA)
+
+
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:
     return cw.late_rows(judged_bronze(spark, folder))
 

@@ -94,9 +94,11 @@ def create_tables(spark: SparkSession, schema: str, locations: dict[str, str]) -
     for table, path in locations.items():
         columns, comment, quality = TABLE_DDL[table]
         partition = " PARTITIONED BY (batch_id)" if table == SILVER_TABLE else ""
+        # The gold tables have a folder for each micro-batch, but no column for it.
+        nested = " OPTIONS (recursiveFileLookup 'true')" if table in (MINUTE_AGG_TABLE, ANOMALIES_TABLE) else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {_quote(schema)}.{_quote(table)} ({columns}) USING parquet"
-            f"{partition} LOCATION '{path}' COMMENT '{comment}' "
+            f"{nested}{partition} LOCATION '{path}' COMMENT '{comment}' "
             f"TBLPROPERTIES ('quality' = '{quality}')"
         )
         created.append(f"{schema}.{table}")

@@ -16,6 +16,11 @@ Three streaming queries, one checkpoint each:
 * **anomalies** reads the silver table as a stream and appends the rows
   with a device ALERT or a threshold breach.
 
+Each micro-batch is one partition of its table. Readings that the gold streams
+can't take any more are set aside, and ``streaming.repair`` adds them to all three
+tables: late ones on request, and on-time ones of a commit that arrived over
+several micro-batches when a drained run ends.
+
 ``trigger="availableNow"`` drains what is there and stops (silver first,
 then both gold streams); a processing-time trigger keeps all three running.
 """
@@ -30,7 +35,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark import StorageLevel
 
-from fleetpulse.constants import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, WATERMARK_DELAY, WATERMARK_DELAY_S
+from fleetpulse.constants import (
+    ANOMALY_SCHEMA,
+    BRONZE_SCHEMA,
+    MINUTE_AGG_SCHEMA,
+    SILVER_COLUMNS,
+    SILVER_SCHEMA,
+    WATERMARK_DELAY,
+    WATERMARK_DELAY_S,
+)
 from fleetpulse.operators import commit_watermark as cw
 from fleetpulse.operators import gold
 from fleetpulse.operators.expectations import SILVER_RULES, Rule, rule_metric_columns
@@ -38,6 +51,7 @@ from fleetpulse.sources.tables import ANOMALIES_TABLE, MINUTE_AGG_TABLE, SILVER_
 from fleetpulse.streaming import storage
 from pyspark.sql import types as T
 
+LATE, BEHIND = "late", "behind"
 SILVER_TABLE_SCHEMA = T.StructType(SILVER_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 STATE_SCHEMA = (
     "newest bigint, last_commit timestamp, newest_before_last bigint, live array<struct<batch_id: bigint, newest: bigint>>"
@@ -68,6 +82,10 @@ class PipelineLayout:
     def anomalies(self) -> str:
         return self.table(ANOMALIES_TABLE)
 
+    def set_aside(self, kind: str) -> str:
+        """Readings kept out of silver, as they are ``late`` or ``behind`` the gold streams."""
+        return f"{self.root}/set_aside/{kind}"
+
     @property
     def staging(self) -> str:
         return f"{self.root}/staging"
@@ -135,9 +153,13 @@ class SilverBatch:
         return SilverState(row.newest, row.last_commit, row.newest_before_last, tuple(map(tuple, row.live)))
 
     def _known_keys(self, spark: SparkSession, state: SilverState) -> DataFrame:
+        """Keys that an on-time copy may still repeat."""
         paths = [f"{self.layout.silver}/batch_id={batch}" for batch, _ in state.live]
         rows = spark.read.schema(SILVER_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], SILVER_SCHEMA)
-        return rows.select("device_id", "event_time")
+        known = rows.select("device_id", "event_time")
+        if state.newest_before_last is None:
+            return known
+        return known.where(F.unix_micros("event_time") > state.newest_before_last - self.delay_s * 1_000_000)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -161,12 +183,23 @@ class SilverBatch:
             F.count_if(~F.col("valid")).alias("n_invalid"),
             F.count_if(F.col("valid") & F.col("late")).alias("n_late"),
             F.min("watermark").alias("first_watermark"),
+            F.min(cw.COMMIT).alias("first_commit"),
             F.max(F.when(F.col("valid"), micros)).alias("newest"),
             F.max(F.when(F.col("valid") & (F.col(cw.COMMIT) < F.lit(last)), micros)).alias("newest_before_last"),
         ).first()
         candidates = judged.where(F.col("first_copy") & ~F.col("late"))
         added = candidates.join(self._known_keys(spark, state), ["device_id", "event_time"], "left_anti")
-        storage.publish(spark, added.select(*SILVER_COLUMNS), out_dir, self.layout.staging)
+        added = added.select(*SILVER_COLUMNS)
+        if state.newest is not None and stats.first_commit == state.last_commit:
+            # The gold streams have already seen a part of this commit, and may have
+            # closed windows that its other rows belong to.
+            behind = micros <= state.newest - self.delay_s * 1_000_000
+            storage.publish(spark, added.where(behind), f"{self.layout.set_aside(BEHIND)}/batch_id={batch_id}", self.layout.staging)
+            added = added.where(~behind)
+        if stats.n_late:
+            late = judged.where("valid AND late").select(*SILVER_COLUMNS)
+            storage.publish(spark, late, f"{self.layout.set_aside(LATE)}/batch_id={batch_id}", self.layout.staging)
+        storage.publish(spark, added, out_dir, self.layout.staging)
         judged.unpersist()
         if self.catalog_table:
             spark.sql(f"ALTER TABLE {self.catalog_table} ADD IF NOT EXISTS PARTITION (batch_id={batch_id})")
@@ -203,7 +236,9 @@ def read_bronze_stream(spark: SparkSession, source: str, glob: str | None = None
 
 
 def read_silver_stream(spark: SparkSession, layout: PipelineLayout) -> DataFrame:
-    return spark.readStream.schema(SILVER_TABLE_SCHEMA).parquet(layout.silver)
+    """What the silver stream adds, without the partitions that repairs add."""
+    arrivals = f"{layout.silver}/batch_id=[0-9]*"
+    return spark.readStream.schema(SILVER_TABLE_SCHEMA).option("basePath", layout.silver).parquet(arrivals)
 
 
 def _trigger(writer, trigger: str):
@@ -224,34 +259,32 @@ def start_silver(
     return _trigger(writer, trigger).start()
 
 
+def _start_gold(frame: DataFrame, layout: PipelineLayout, table: str, checkpoint: str, trigger: str) -> StreamingQuery:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{layout.table(table)}/batch_id={batch_id}"
+        if storage.exists(batch.sparkSession, target):  # a replay: only the stream's state needs it
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            storage.publish(batch.sparkSession, batch, target, layout.staging)
+
+    writer = frame.writeStream.outputMode("append").foreachBatch(write)
+    return _trigger(writer.option("checkpointLocation", layout.checkpoint(checkpoint)), trigger).start()
+
+
 def start_minute_agg(spark: SparkSession, layout: PipelineLayout, trigger: str = "2 seconds") -> StreamingQuery:
     agg = gold.minute_aggregates(read_silver_stream(spark, layout), delay=WATERMARK_DELAY)
-    writer = (
-        agg.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", layout.checkpoint("minute_agg"))
-        .option("path", layout.minute_agg)
-    )
-    return _trigger(writer, trigger).start()
+    return _start_gold(agg, layout, MINUTE_AGG_TABLE, "minute_agg", trigger)
 
 
 def start_anomalies(spark: SparkSession, layout: PipelineLayout, trigger: str = "2 seconds") -> StreamingQuery:
     anoms = gold.anomalies(read_silver_stream(spark, layout))
-    writer = (
-        anoms.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", layout.checkpoint("anomalies"))
-        .option("path", layout.anomalies)
-    )
-    return _trigger(writer, trigger).start()
+    return _start_gold(anoms, layout, ANOMALIES_TABLE, "anomalies", trigger)
 
 
 def ensure_tables(spark: SparkSession, layout: PipelineLayout, schema: str | None = None) -> None:
     """Create the table folders, and catalog entries when ``schema`` is given."""
-    jvm = spark.sparkContext._jvm
     for path in (layout.silver, layout.minute_agg, layout.anomalies):
-        fs_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(fs_path)
+        storage.make_folder(spark, path)
     if schema:
         create_tables(
             spark,
@@ -266,24 +299,28 @@ def run_pipeline(
     layout: PipelineLayout,
     trigger: str = "2 seconds",
     schema: str | None = None,
+    gold_tables: tuple[str, ...] = (MINUTE_AGG_TABLE, ANOMALIES_TABLE),
 ) -> list[StreamingQuery]:
-    """Start (or resume from the checkpoints) the three streams.
+    """Start (or resume from the checkpoints) the silver stream and those that
+    feed ``gold_tables``.
 
     With ``availableNow`` the call returns after all input is processed:
-    silver drains first so both gold streams see its final batches."""
+    silver drains first so the gold streams see its final batches."""
+    from fleetpulse.streaming.repair import add_readings
+
     ensure_tables(spark, layout, schema)
-    if trigger == "availableNow":
-        silver_q = start_silver(bronze, layout, trigger, schema)
-        silver_q.awaitTermination()
-        gold_qs = [start_minute_agg(spark, layout, trigger), start_anomalies(spark, layout, trigger)]
-        for q in gold_qs:
-            q.awaitTermination()
-        return [silver_q, *gold_qs]
-    return [
-        start_silver(bronze, layout, trigger, schema),
-        start_minute_agg(spark, layout, trigger),
-        start_anomalies(spark, layout, trigger),
-    ]
+    silver = start_silver(bronze, layout, trigger, schema)
+    drain = trigger == "availableNow"
+    if drain:
+        silver.awaitTermination()
+    starters = {MINUTE_AGG_TABLE: start_minute_agg, ANOMALIES_TABLE: start_anomalies}
+    queries = [silver, *(starters[table](spark, layout, trigger) for table in gold_tables)]
+    if drain:
+        for query in queries:
+            query.awaitTermination()
+        if storage.exists(spark, layout.set_aside(BEHIND)):
+            add_readings(spark, layout, BEHIND, schema)
+    return queries
 
 
 def stop_pipeline(queries: list[StreamingQuery]) -> None:
@@ -299,11 +336,11 @@ def read_silver(spark: SparkSession, layout: PipelineLayout) -> DataFrame:
 
 
 def read_minute_agg(spark: SparkSession, layout: PipelineLayout) -> DataFrame:
-    return spark.read.parquet(layout.minute_agg)
+    return spark.read.schema(MINUTE_AGG_SCHEMA).option("recursiveFileLookup", True).parquet(layout.minute_agg)
 
 
 def read_anomalies(spark: SparkSession, layout: PipelineLayout) -> DataFrame:
-    return spark.read.parquet(layout.anomalies)
+    return spark.read.schema(ANOMALY_SCHEMA).option("recursiveFileLookup", True).parquet(layout.anomalies)
 
 
 def read_silver_progress(spark: SparkSession, layout: PipelineLayout) -> DataFrame:

@@ -41,6 +41,13 @@ def count_data_files(spark: SparkSession, path: str) -> int:
     return found
 
 
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the ``batch_id`` partitions of a table."""
+    fs, p = _fs(spark, path)
+    names = [x.getPath().getName() for x in fs.listStatus(p)] if fs.exists(p) else []
+    return [int(x.removeprefix("batch_id=")) for x in names if x.startswith("batch_id=")]
+
+
 def publish(spark: SparkSession, frame: DataFrame, path: str, staging: str) -> None:
     """Write ``frame`` below ``staging`` and move it to ``path`` in one step.
     What is at ``path`` already is complete and stays."""
