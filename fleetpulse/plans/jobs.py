@@ -363,6 +363,23 @@ def landing_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     from fleetpulse.streaming import ingest
 
     layout = ingest.IngestLayout(new_run_folder(_session(spark), "landing_to_bronze"))
+    ingest.create_ingest_tables(spark, layout, written.SCHEMA)
     source = ingest.read_landing_stream(spark, folder, glob="landing_records.parquet")
     ingest.start_ingest(source, layout, "availableNow").awaitTermination()
     return ingest.read_bronze_table(spark, layout).select("record_id", *READING_FIELDS)
+
+
+def landing_to_gold_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream ``<folder>/landing_records.parquet`` through bronze and silver into both
+    gold tables, and return the per-minute one."""
+    from fleetpulse.streaming import ingest, pipeline
+
+    root = new_run_folder(_session(spark), "landing_to_gold")
+    layout = pipeline.PipelineLayout(root)
+    pipeline.ensure_tables(spark, layout)
+    ingest.create_ingest_tables(spark, ingest.IngestLayout(root), written.SCHEMA)
+    for table in (SILVER_TABLE, MINUTE_AGG_TABLE, ANOMALIES_TABLE):
+        point_table(spark, written.SCHEMA, table, layout.table(table))
+    landing = ingest.read_landing_stream(spark, folder, glob="landing_records.parquet")
+    ingest.run_from_landing(spark, landing, root, "availableNow", written.SCHEMA)
+    return pipeline.read_minute_agg(spark, layout)

@@ -49,6 +49,7 @@ SILVER_TABLE = "sensor_readings_clean"
 MINUTE_AGG_TABLE = "sensor_minute_agg"
 ANOMALIES_TABLE = "sensor_anomalies"
 BRONZE_TABLE = "sensor_readings"
+QUARANTINE_TABLE = "sensor_readings_quarantine"
 
 TABLE_DDL = {
     BRONZE_TABLE: (
@@ -57,6 +58,11 @@ TABLE_DDL = {
         "Raw sensor readings as committed by ingest",
         "bronze",
     ),
+    QUARANTINE_TABLE: (
+        "record_id BIGINT, landed_at TIMESTAMP, source_file STRING, body STRING, reason STRING, quarantined_at TIMESTAMP",
+        "Landed records that failed validation, with the reason",
+        "quarantine",
+    ),
     SILVER_TABLE: (
         "device_id STRING, site STRING, sensor_type STRING, reading_value DOUBLE, "
         "unit STRING, status STRING, event_time TIMESTAMP, ingestion_time TIMESTAMP, "
@@ -94,8 +100,8 @@ def create_tables(spark: SparkSession, schema: str, locations: dict[str, str]) -
     for table, path in locations.items():
         columns, comment, quality = TABLE_DDL[table]
         partition = " PARTITIONED BY (batch_id)" if table == SILVER_TABLE else ""
-        # The gold tables have a folder for each micro-batch, but no column for it.
-        nested = " OPTIONS (recursiveFileLookup 'true')" if table in (MINUTE_AGG_TABLE, ANOMALIES_TABLE) else ""
+        # The other tables have a folder for each micro-batch, but no column for it.
+        nested = "" if partition else " OPTIONS (recursiveFileLookup 'true')"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {_quote(schema)}.{_quote(table)} ({columns}) USING parquet"
             f"{nested}{partition} LOCATION '{path}' COMMENT '{comment}' "

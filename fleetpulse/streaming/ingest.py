@@ -1,9 +1,10 @@
 """Landing folder -> bronze: parse, validate, append, quarantine.
 
 Landed records arrive as files; the stream validates each record
-(``sources.landing``), appends accepted readings to bronze stamped with the
-commit time, and writes rejected records with their reason to a quarantine
-table. Both outputs of a micro-batch go to that batch's own partition and a
+(``sources.landing``), appends accepted readings to bronze and writes rejected
+records with their reason to a quarantine table. A reading's commit is the end of
+the 2-second interval in which it landed, whichever micro-batch brings it, so all
+that follows from bronze is the same however the records are split up. Both outputs of a micro-batch go to that batch's own partition and a
 replayed batch finds them complete, so a restart neither loses nor repeats
 records. The default trigger commits every 2 seconds.
 """
@@ -12,14 +13,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.constants import LANDING_SCHEMA, READING_FIELDS
 from fleetpulse.sources.landing import validate_records
-from fleetpulse.streaming import storage
+from fleetpulse.sources.tables import BRONZE_TABLE, QUARANTINE_TABLE, point_table
+from fleetpulse.streaming import pipeline, storage
 
 
 @dataclass(frozen=True)
@@ -28,17 +30,23 @@ class IngestLayout:
 
     @property
     def bronze(self) -> str:
-        return f"{self.root}/tables/sensor_readings"
+        return f"{self.root}/tables/{BRONZE_TABLE}"
 
     @property
     def quarantine(self) -> str:
-        return f"{self.root}/tables/sensor_readings_quarantine"
+        return f"{self.root}/tables/{QUARANTINE_TABLE}"
 
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoints/ingest"
 
 
+def commit_time(landed: str = "landed_at", seconds: int = 2) -> Column:
+    """End of the interval ``[start, start + seconds)`` that holds the landing time."""
+    width = seconds * 1_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(landed) / width) * width + width)
+
+
 class IngestBatch:
     """``foreachBatch`` body: one bronze commit per micro-batch."""
 
@@ -52,11 +60,11 @@ class IngestBatch:
         if storage.exists(spark, accepted_dir) and storage.exists(spark, rejected_dir):
             return  # replay of a batch that already completed
         # Each body is parsed once; both outputs read the persisted verdicts.
-        judged = validate_records(batch).withColumn("committed_at", F.current_timestamp())
+        judged = validate_records(batch).withColumn("committed_at", commit_time())
         judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
         accepted = judged.where("reason IS NULL").select("record_id", *READING_FIELDS, "committed_at")
         rejected = judged.where("reason IS NOT NULL").select(
-            "record_id", "landed_at", "source_file", "body", "reason", F.col("committed_at").alias("quarantined_at")
+            "record_id", "landed_at", "source_file", "body", "reason", F.current_timestamp().alias("quarantined_at")
         )
         storage.publish(spark, accepted, accepted_dir, f"{self.layout.root}/staging")
         storage.publish(spark, rejected, rejected_dir, f"{self.layout.root}/staging")
@@ -83,6 +91,28 @@ def start_ingest(landing: DataFrame, layout: IngestLayout, trigger: str = "2 sec
     return writer.start()
 
 
+def create_ingest_tables(spark: SparkSession, layout: IngestLayout, schema: str) -> None:
+    """Let the catalog tables of bronze and quarantine name this layout's files."""
+    for table, path in ((BRONZE_TABLE, layout.bronze), (QUARANTINE_TABLE, layout.quarantine)):
+        storage.make_folder(spark, path)
+        point_table(spark, schema, table, path)
+
+
+def run_from_landing(
+    spark: SparkSession, landing: DataFrame, root: str, trigger: str = "2 seconds", schema: str | None = None
+) -> list[StreamingQuery]:
+    """Start (or resume) the whole path from landed records to both gold tables,
+    each stage with its checkpoint below ``root``. With ``availableNow`` the call
+    returns when everything that has landed is in the tables."""
+    layout = IngestLayout(root)
+    storage.make_folder(spark, layout.bronze)
+    ingest = start_ingest(landing, layout, trigger)
+    if trigger == "availableNow":
+        ingest.awaitTermination()
+    bronze = pipeline.read_bronze_stream(spark, layout.bronze, nested=True)
+    return [ingest, *pipeline.run_pipeline(spark, bronze, pipeline.PipelineLayout(root), trigger, schema)]
+
+
 def read_bronze_table(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     return spark.read.parquet(layout.bronze).select("record_id", *READING_FIELDS, "committed_at")
 

@@ -224,10 +224,12 @@ class SilverBatch:
         storage.publish(spark, after.coalesce(1), state_dir, self.layout.staging)
 
 
-def read_bronze_stream(spark: SparkSession, source: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
+def read_bronze_stream(
+    spark: SparkSession, source: str, glob: str | None = None, max_files: int | None = None, nested: bool = False
+) -> DataFrame:
     """Bronze as a stream of Parquet files under ``source`` (optionally only
-    files matching ``glob``), in arrival order."""
-    reader = spark.readStream.schema(BRONZE_SCHEMA)
+    files matching ``glob``, or also those in folders), in arrival order."""
+    reader = spark.readStream.schema(BRONZE_SCHEMA).option("recursiveFileLookup", nested)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:
