@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.functions import is_anomaly
 from fleetpulse.functions.readings import AsOf
 from fleetpulse.operators import commit_watermark as cw
-from fleetpulse.operators import duplicates, fits, gold, incidents, profiles, registry, silver
+from fleetpulse.operators import duplicates, fits, gold, incidents, latency, profiles, registry, silver
 from fleetpulse.operators.expectations import expectation_report as _expectation_report
 from fleetpulse.plans import reports, written
 from fleetpulse.session import apply_defaults, new_run_folder
@@ -154,6 +154,14 @@ def silver_table_reports(spark: SparkSession, folder: str, as_of: AsOf = None) -
     return written.silver_table_reports(spark, written.write_silver(spark, folder), report_clock(spark, as_of))
 
 
+def latency_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Summarize the latencies of the silver table, and answer from that summary how
+    they developed minute by minute."""
+    summary = f"{new_run_folder(_session(spark), 'latency')}/summary"
+    latency.update_summary(spark, written.write_silver_table(spark, folder), summary)
+    return latency.latency_history(latency.read_summary(spark, summary))
+
+
 # --- alerts ---------------------------------------------------------------------
 
 

@@ -25,7 +25,13 @@ SCHEMA = "fleetpulse"
 
 
 def write_silver(spark: SparkSession, folder: str, schema: str = SCHEMA) -> DataFrame:
-    """Build the silver table from bronze and return it as written.
+    """Build the silver table from bronze and return it as written."""
+    path = write_silver_table(spark, folder, schema)
+    return spark.read.parquet(f"{path}/batch_id=0").select(*SILVER_COLUMNS)
+
+
+def write_silver_table(spark: SparkSession, folder: str, schema: str = SCHEMA) -> str:
+    """Build the silver table from bronze and return where it is.
 
     The catalog table ``sensor_readings_clean`` carries the comment and quality
     property; passes and failures of each rule are its properties too.
@@ -37,7 +43,7 @@ def write_silver(spark: SparkSession, folder: str, schema: str = SCHEMA) -> Data
     path = f"{root}/{SILVER_TABLE}"
     clean_readings(bronze).write.parquet(f"{path}/batch_id=0")
     point_table(spark, schema, SILVER_TABLE, path, counts.get)
-    return spark.read.parquet(f"{path}/batch_id=0").select(*SILVER_COLUMNS)
+    return path
 
 
 def _write_gold(spark: SparkSession, frame: DataFrame, table: str, schema: str) -> DataFrame:
