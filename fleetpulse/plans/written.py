@@ -49,6 +49,10 @@ def write_silver_table(spark: SparkSession, folder: str, schema: str = SCHEMA) -
 def _write_gold(spark: SparkSession, frame: DataFrame, table: str, schema: str) -> DataFrame:
     path = f"{new_run_folder(spark, 'gold')}/{table}"
     frame.write.parquet(path)
+    if table == MINUTE_AGG_TABLE:
+        point_table(spark, schema, table, path)
+        spark.sql(f"ALTER TABLE `{schema}`.`{table}` ADD PARTITION (batch_id=0) LOCATION '{path}'")
+        return spark.read.parquet(path)
     point_table(spark, schema, table, path)
     return spark.read.parquet(path)
 

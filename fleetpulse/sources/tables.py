@@ -73,7 +73,7 @@ TABLE_DDL = {
     MINUTE_AGG_TABLE: (
         "window_start TIMESTAMP, window_end TIMESTAMP, site STRING, sensor_type STRING, "
         "avg_value DOUBLE, min_value DOUBLE, max_value DOUBLE, n_readings BIGINT, "
-        "n_alerts BIGINT, avg_ingest_lag_ms DOUBLE",
+        "n_alerts BIGINT, avg_ingest_lag_ms DOUBLE, batch_id BIGINT",
         "Per-minute reading statistics by site and sensor type",
         "gold",
     ),
@@ -94,12 +94,12 @@ def _quote(name: str) -> str:
 def create_tables(spark: SparkSession, schema: str, locations: dict[str, str]) -> list[str]:
     """Create the namespace and every pipeline table named in ``locations``
     (table name -> storage path) unless it already exists. Safe to run twice.
-    The silver table is partitioned by the micro-batch that added its rows."""
+    The silver and the per-minute table are partitioned by the micro-batch that added their rows."""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(schema)}")
     created = []
     for table, path in locations.items():
         columns, comment, quality = TABLE_DDL[table]
-        partition = " PARTITIONED BY (batch_id)" if table == SILVER_TABLE else ""
+        partition = " PARTITIONED BY (batch_id)" if table in (SILVER_TABLE, MINUTE_AGG_TABLE) else ""
         # The other tables have a folder for each micro-batch, but no column for it.
         nested = "" if partition else " OPTIONS (recursiveFileLookup 'true')"
         spark.sql(

@@ -82,6 +82,9 @@ class PipelineLayout:
     def anomalies(self) -> str:
         return self.table(ANOMALIES_TABLE)
 
+    def minutes(self, batch_id: int, revision: int = 0) -> str:
+        return f"{self.minute_agg}/revision={revision}/batch_id={batch_id}"
+
     def set_aside(self, kind: str) -> str:
         """Readings kept out of silver, as they are ``late`` or ``behind`` the gold streams."""
         return f"{self.root}/set_aside/{kind}"
@@ -261,26 +264,34 @@ def start_silver(
     return _trigger(writer, trigger).start()
 
 
-def _start_gold(frame: DataFrame, layout: PipelineLayout, table: str, checkpoint: str, trigger: str) -> StreamingQuery:
+def _start_gold(
+    frame: DataFrame, layout: PipelineLayout, table: str, checkpoint: str, trigger: str, schema: str | None
+) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{layout.table(table)}/batch_id={batch_id}"
+        target = layout.minutes(batch_id) if table == MINUTE_AGG_TABLE else f"{layout.table(table)}/batch_id={batch_id}"
         if storage.exists(batch.sparkSession, target):  # a replay: only the stream's state needs it
             batch.write.format("noop").mode("overwrite").save()
         else:
             storage.publish(batch.sparkSession, batch, target, layout.staging)
+        if schema and table == MINUTE_AGG_TABLE:
+            name_minutes(batch.sparkSession, schema, {batch_id: target})
 
     writer = frame.writeStream.outputMode("append").foreachBatch(write)
     return _trigger(writer.option("checkpointLocation", layout.checkpoint(checkpoint)), trigger).start()
 
 
-def start_minute_agg(spark: SparkSession, layout: PipelineLayout, trigger: str = "2 seconds") -> StreamingQuery:
+def start_minute_agg(
+    spark: SparkSession, layout: PipelineLayout, trigger: str = "2 seconds", schema: str | None = None
+) -> StreamingQuery:
     agg = gold.minute_aggregates(read_silver_stream(spark, layout), delay=WATERMARK_DELAY)
-    return _start_gold(agg, layout, MINUTE_AGG_TABLE, "minute_agg", trigger)
+    return _start_gold(agg, layout, MINUTE_AGG_TABLE, "minute_agg", trigger, schema)
 
 
-def start_anomalies(spark: SparkSession, layout: PipelineLayout, trigger: str = "2 seconds") -> StreamingQuery:
+def start_anomalies(
+    spark: SparkSession, layout: PipelineLayout, trigger: str = "2 seconds", schema: str | None = None
+) -> StreamingQuery:
     anoms = gold.anomalies(read_silver_stream(spark, layout))
-    return _start_gold(anoms, layout, ANOMALIES_TABLE, "anomalies", trigger)
+    return _start_gold(anoms, layout, ANOMALIES_TABLE, "anomalies", trigger, schema)
 
 
 def ensure_tables(spark: SparkSession, layout: PipelineLayout, schema: str | None = None) -> None:
@@ -316,7 +327,7 @@ def run_pipeline(
     if drain:
         silver.awaitTermination()
     starters = {MINUTE_AGG_TABLE: start_minute_agg, ANOMALIES_TABLE: start_anomalies}
-    queries = [silver, *(starters[table](spark, layout, trigger) for table in gold_tables)]
+    queries = [silver, *(starters[table](spark, layout, trigger, schema) for table in gold_tables)]
     if drain:
         for query in queries:
             query.awaitTermination()
@@ -338,7 +349,29 @@ def read_silver(spark: SparkSession, layout: PipelineLayout) -> DataFrame:
 
 
 def read_minute_agg(spark: SparkSession, layout: PipelineLayout) -> DataFrame:
-    return spark.read.schema(MINUTE_AGG_SCHEMA).option("recursiveFileLookup", True).parquet(layout.minute_agg)
+    return minute_partitions(spark, layout).select(*MINUTE_AGG_SCHEMA.names)
+
+
+def minute_partitions(spark: SparkSession, layout: PipelineLayout) -> DataFrame:
+    """The per-minute table with the ``batch_id`` of each row. A repair writes changed
+    partitions once more, as a later revision; only the latest one counts."""
+    fields = ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in MINUTE_AGG_SCHEMA)
+    rows = spark.read.schema(f"{fields}, revision bigint, batch_id bigint").parquet(layout.minute_agg)
+    latest: dict[int, int] = {}
+    for revision in sorted(storage.partition_values(spark, layout.minute_agg, "revision")):
+        for batch in storage.batch_ids(spark, f"{layout.minute_agg}/revision={revision}"):
+            if batch in latest:
+                rows = rows.where(f"NOT (revision = {latest[batch]} AND batch_id = {batch})")
+            latest[batch] = revision
+    return rows
+
+
+def name_minutes(spark: SparkSession, schema: str, partitions: dict[int, str]) -> None:
+    """Let partitions of the catalog's per-minute table name these folders."""
+    table = f"`{schema}`.`{MINUTE_AGG_TABLE}`"
+    for batch, path in partitions.items():
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (batch_id={batch}) LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {table} PARTITION (batch_id={batch}) SET LOCATION '{path}'")
 
 
 def read_anomalies(spark: SparkSession, layout: PipelineLayout) -> DataFrame:

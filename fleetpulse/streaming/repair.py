@@ -1,8 +1,8 @@
 """Add readings that the gold streams can't take any more to all pipeline tables.
 
 The silver stream sets such readings aside. A repair adds them to silver as one
-partition, adds their anomalies, and revises the per-minute rows of closed windows
-in place. Windows that are still open stay the stream's; the next repair looks at
+partition, adds their anomalies, and revises the per-minute rows of closed windows: the
+partitions that hold them are written anew, and the old ones stay unread. Windows that are still open stay the stream's; the next repair looks at
 them again. Run it while the streams stand still, after they have processed
 everything; they go on afterwards and read only what arrives later.
 
@@ -21,7 +21,7 @@ from fleetpulse.operators import gold
 from fleetpulse.operators.silver import keep_first_copy
 from fleetpulse.sources.tables import SILVER_TABLE
 from fleetpulse.streaming import storage
-from fleetpulse.streaming.pipeline import BEHIND, LATE, PipelineLayout, read_silver
+from fleetpulse.streaming.pipeline import LATE, PipelineLayout, minute_partitions, name_minutes, read_silver
 
 _KEY = ("window_start", "site", "sensor_type")
 
@@ -34,13 +34,13 @@ def repair_late_data(spark: SparkSession, layout: PipelineLayout, schema: str |
 
 def _repair_id(batch_id: int, kind: str) -> int:
     """Partition of the repair made after the stream's batch ``batch_id``."""
-    return -2 * (batch_id + 1) - (kind == BEHIND)
+    return -2 * (batch_id + 1) - (kind == LATE)  # late readings come after those behind
 
 
 def _repaired_batch(silver_ids: list[int], kind: str) -> int:
     """The stream's last batch before the latest repair of this kind; -1 if there was none."""
-    own = [x for x in silver_ids if x < 0 and (x % 2 == 1) == (kind == BEHIND)]
-    return max((-x // 2 - 1 if x % 2 == 0 else (-x - 1) // 2 - 1 for x in own), default=-1)
+    own = [-x // 2 - 1 for x in silver_ids if x < 0 and x % 2 == (kind == LATE)]
+    return max(own, default=-1)
 
 
 def _rows(spark: SparkSession, *paths: str) -> DataFrame:
@@ -95,7 +95,7 @@ def add_readings(spark: SparkSession, layout: PipelineLayout, kind: str, schema:
     if not storage.exists(spark, changes):
         save(_changed_rows(spark, layout, touched, new, number), changes)
     changed = spark.read.parquet(changes)
-    _revise(spark, layout, changed)
+    _revise(spark, layout, changed, -number, schema)
 
     save(gold.anomalies(new), f"{layout.anomalies}/batch_id={number}")
     save(new, f"{layout.silver}/batch_id={number}")
@@ -104,12 +104,6 @@ def add_readings(spark: SparkSession, layout: PipelineLayout, kind: str, schema:
     return changed.drop("batch_id")
 
 
-def _minutes(spark: SparkSession, layout: PipelineLayout) -> DataFrame:
-    """The per-minute table with the partition of each row."""
-    fields = ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in MINUTE_AGG_SCHEMA)
-    return spark.read.schema(f"{fields}, batch_id bigint").parquet(layout.minute_agg)
-
-
 def _changed_rows(spark: SparkSession, layout: PipelineLayout, touched: DataFrame, new: DataFrame, number: int) -> DataFrame:
     """Per-minute rows that gain readings, worked out anew, with ``n_late`` and the
     partition that holds them."""
@@ -121,7 +115,7 @@ def _changed_rows(spark: SparkSession, layout: PipelineLayout, touched: DataFram
     keys = _windows(touched)
     full = gold.minute_aggregates(rows.union(new))
     full = full.join(keys, _matches(full, keys), "left_semi")
-    old = _minutes(spark, layout).select(*_KEY, F.col("n_readings").alias("n_before"), "batch_id")
+    old = minute_partitions(spark, layout).select(*_KEY, F.col("n_readings").alias("n_before"), "batch_id")
     found = full.join(old, _matches(full, old), "left").select(
         *[full[x] for x in MINUTE_AGG_SCHEMA.names],
         (F.col("n_readings") - F.coalesce("n_before", F.lit(0))).alias("n_late"),
@@ -130,10 +124,13 @@ def _changed_rows(spark: SparkSession, layout: PipelineLayout, touched: DataFram
     return found.where("n_late > 0")
 
 
-def _revise(spark: SparkSession, layout: PipelineLayout, changed: DataFrame) -> None:
-    """Replace the partitions of the per-minute table that hold a changed row."""
-    partitions = changed.select("batch_id").distinct()
-    rows = _minutes(spark, layout).join(partitions, "batch_id", "left_semi")
-    kept = rows.join(changed, _matches(rows, changed), "left_anti")
-    revised = kept.unionByName(changed.drop("n_late"))
-    revised.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(layout.minute_agg)
+def _revise(spark: SparkSession, layout: PipelineLayout, changed: DataFrame, revision: int, schema: str | None) -> None:
+    """Write the partitions of the per-minute table that hold a changed row anew."""
+    partitions = [x.batch_id for x in changed.select("batch_id").distinct().collect()]
+    target = f"{layout.minute_agg}/revision={revision}"
+    if partitions and not storage.exists(spark, target):
+        rows = minute_partitions(spark, layout).where(F.col("batch_id").isin(partitions)).drop("revision")
+        revised = rows.join(changed, _matches(rows, changed), "left_anti").unionByName(changed.drop("n_late"))
+        storage.publish(spark, revised, target, layout.staging, "batch_id")
+    if schema:
+        name_minutes(spark, schema, {x: layout.minutes(x, revision) for x in partitions})

@@ -41,21 +41,26 @@ def count_data_files(spark: SparkSession, path: str) -> int:
     return found
 
 
-def batch_ids(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the ``batch_id`` partitions of a table."""
+def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
+    """Values of a table's partition column that holds whole numbers."""
     fs, p = _fs(spark, path)
     names = [x.getPath().getName() for x in fs.listStatus(p)] if fs.exists(p) else []
-    return [int(x.removeprefix("batch_id=")) for x in names if x.startswith("batch_id=")]
+    return [int(x.removeprefix(f"{column}=")) for x in names if x.startswith(f"{column}=")]
+
+
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the micro-batches that a table holds."""
+    return partition_values(spark, path, "batch_id")
 
 
-def publish(spark: SparkSession, frame: DataFrame, path: str, staging: str) -> None:
+def publish(spark: SparkSession, frame: DataFrame, path: str, staging: str, *partition_by: str) -> None:
     """Write ``frame`` below ``staging`` and move it to ``path`` in one step.
     What is at ``path`` already is complete and stays."""
     fs, target = _fs(spark, path)
     if fs.exists(target):
         return
     _, draft = _fs(spark, f"{staging}/{uuid.uuid4().hex}")
-    frame.write.parquet(draft.toString())
+    frame.write.partitionBy(*partition_by).parquet(draft.toString())
     fs.mkdirs(target.getParent())
     if not fs.rename(draft, target):
         raise OSError(f"can't move {draft} to {target}")

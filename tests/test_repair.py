@@ -4,6 +4,7 @@ import tempfile
 
 from fleetpulse.operators import gold
 from fleetpulse.operators.silver import clean_readings
+from fleetpulse.plans import jobs
 from fleetpulse.sources.tables import read_bronze
 from fleetpulse.streaming import pipeline
 from fleetpulse.streaming.repair import repair_late_data
@@ -75,3 +76,12 @@ def test_split_commit_equals_whole_one(spark):
         assert_same(pipeline.read_silver(spark, layout).select(keys), pipeline.read_silver(spark, tables[0]).select(keys))
         assert pipeline.read_anomalies(spark, layout).count() == pipeline.read_anomalies(spark, tables[0]).count()
     assert pipeline.read_minute_agg(spark, tables[0]).where("n_readings = 2").count() == 1
+
+
+def test_catalog_tables_show_the_repair(spark):
+    changed = jobs.late_data_repair(spark, data_dir("sf0.001"))
+    silver = jobs.silver_rows(spark, data_dir("sf0.001"))
+    rows = spark.table("fleetpulse.sensor_minute_agg").drop("batch_id")
+    assert rows.join(changed, ["window_start", "site", "sensor_type", "n_readings"], "left_semi").count() == changed.count() > 0
+    assert rows.count() == rows.select("window_start", "site", "sensor_type").distinct().count()
+    assert spark.table("fleetpulse.sensor_readings_clean").count() == silver.count()
