@@ -39,9 +39,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document into one of 24 even shards, with its slot there."""
+    """Place every document into one of 24 even shards, with its slot there. The new
+    column is ``placement``, with underscores after it if the documents have such a column."""
+    name = "placement"
+    while name in docs.columns:
+        name += "_"
     placed = assign_shards(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
-    return placed.select("row.*", F.col("place").alias("placement"))
+    return placed.select("row.*", F.col("place").alias(name))
 
 
 STAGES = [
