@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fleetpulse.llm.components import saved
 
@@ -98,11 +97,13 @@ def draw_documents(documents: DataFrame, mixture: Mixture = Mixture(), size: Col
     block sizes for each source reach the driver.
     """
     spark = documents.sparkSession
+    # Rows without an id are told apart by their text.
+    nameless = [F.when(F.col("doc_id").isNull(), F.col("text"))] if "text" in documents.columns else []
     rows = documents.select(
         F.struct("*").alias("row"),
         F.col("source").cast("string").alias("source"),
         (word_count("text") if size is None else size).alias("size"),
-        F.xxhash64("doc_id", F.lit(mixture.seed)).alias("draw"),
+        F.xxhash64("doc_id", *nameless, F.lit(mixture.seed)).alias("draw"),
     ).withColumn("block", F.pmod("draw", F.lit(mixture.most_blocks)).cast("int"))
     fine: dict[str | None, dict[int, int]] = {}
     for x in rows.groupBy("source", "block").agg(F.sum("size").alias("size")).toLocalIterator():
@@ -158,24 +159,30 @@ def draw_documents(documents: DataFrame, mixture: Mixture = Mixture(), size: Col
     rows = rows.join(_sent(fates, len(table)), ["rank", "block"])
 
     kept = ["row", "size", "source_size", "target", "shards"]
-    part = rows.where("part IS NOT NULL").select(*kept, "rank", "cut", "part", "draw")
-    schema = StructType([*part.schema.fields[:-4], StructField("extra", IntegerType())])
+    part = rows.where("part IS NOT NULL")
+    # Only sizes go into the task that cuts a block; equal rows share their fate.
+    keys = ["rank", "block", "draw", "size"]
+    weighed_rows = part.groupBy(*keys).agg(F.count("*").alias("copies"), F.first("cut").alias("cut"), F.first("part").alias("part"))
+    schema = "rank int, block int, draw long, size long, extra int"
 
     def cut_block(table: pa.Table) -> pa.Table:
         """Take a document while the words taken lag behind the part due of
         those seen. Long ones come first, so the sum ends close to its target."""
+        copies = table["copies"].to_numpy()
         size, draw = table["size"].to_numpy(), table["draw"].to_numpy()
         part, shard = table["part"][0].as_py(), table["cut"][0].as_py()
         extra: list[int | None] = [None] * len(size)
         seen = taken = 0
         for i in np.lexsort((draw, -size)).tolist():
-            seen += int(size[i])
-            if taken + size[i] / 2 <= part * seen:
-                taken += int(size[i])
+            words = int(size[i] * copies[i])
+            seen += words
+            if taken + words / 2 <= part * seen:
+                taken += words
                 extra[i] = shard
-        return table.select(kept).append_column("extra", pa.array(extra, pa.int32()))
+        return table.select(keys).append_column("extra", pa.array(extra, pa.int32()))
 
-    part = part.groupBy("rank").applyInArrow(cut_block, schema)
+    fate = weighed_rows.groupBy("rank").applyInArrow(cut_block, schema)
+    part = part.join(fate, keys)
     part = part.withColumn("shards", F.expr("if(extra IS NULL, shards, array_append(shards, extra))"))
     return rows.where("part IS NULL").select(*kept).union(part.select(*kept))
 
