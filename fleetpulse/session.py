@@ -13,6 +13,8 @@ SESSION_DEFAULTS: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Python tasks hold several batches of rows at once; long texts make them large.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
