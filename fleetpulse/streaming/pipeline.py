@@ -215,7 +215,7 @@ class SilverBatch:
             "batch_id bigint, n_rows bigint, n_invalid bigint, n_late bigint, n_added bigint, "
             f"first_watermark timestamp, {rules}",
         )
-        storage.publish(spark, progress, f"{self.layout.silver_progress}/batch_id={batch_id}", self.layout.staging)
+        storage.publish(spark, progress.coalesce(1), f"{self.layout.silver_progress}/batch_id={batch_id}", self.layout.staging)
 
         largest = lambda *values: max((x for x in values if x is not None), default=None)
         continued = last == state.last_commit
