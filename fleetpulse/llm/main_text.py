@@ -47,6 +47,9 @@ FURNITURE_NAMES = frozenset(
     "masthead menu nav navbar navigation newsletter notice notices pagination popup promo promotion recommended "
     "related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Whatever these hold is no article text, even if it calls itself so.
+CLOSED = frozenset("nav footer aside menu dialog".split())
+CLOSED_NAMES = frozenset("comment comments disqus replies".split())
 CONTENT_NAMES = frozenset("article content entry main post story text body".split())
 
 FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "place"]
@@ -94,12 +97,15 @@ def train_tree(spark: SparkSession, table: list[tuple] = LABELLED_BLOCKS):
 
 
 def _place(name: str, attributes: str) -> int:
-    """What an element says about its content: 1 article, -1 furniture, 0 nothing."""
+    """What an element says about its content: 1 article, -1 furniture, -2 furniture
+    with all that is inside, 0 nothing. A page's own names describe its layout."""
+    if name in ("html", "body"):
+        return 0
     if name in FURNITURE:
-        return -1
+        return -2 if name in CLOSED else -1
     named = {x.lower() for value in ATTRIBUTES.findall(attributes) for x in NAME_PARTS.findall(value)}
     if named & FURNITURE_NAMES:
-        return -1
+        return -2 if named & CLOSED_NAMES else -1
     return 1 if name in ("article", "main") or named & CONTENT_NAMES else 0
 
 
@@ -126,9 +132,12 @@ def text_blocks(page: str) -> list[tuple[str, float, int]]:
     parts: list[str] = []
     linked: list[str] = []
     around: list[tuple[str, int]] = []
+    spans: list[bool] = []  # for each open span whether it is a block
     in_link, at = False, 0
 
     def place() -> int:
+        if any(x == -2 for _, x in around):
+            return -1
         return next((x for _, x in reversed(around) if x), 0)
 
     def end_block() -> None:
@@ -156,7 +165,14 @@ def text_blocks(page: str) -> list[tuple[str, float, int]]:
             in_link = not tag[2]
         if name == "br":
             parts.append(" ")
-        if not name or name == "br" or name in INLINE and not (name == "span" and "class" in tag[4]):
+        block = name not in INLINE
+        if name == "span":  # one that names page furniture stands apart from the text around it
+            if not tag[2]:
+                spans.append(_place(name, tag[4]) < 0)
+                block = spans[-1]
+            elif spans:
+                block = spans.pop()
+        if not name or name == "br" or not block:
             continue
         end_block()
         if tag[2]:

@@ -15,6 +15,11 @@ PAGES = {
     </button></button-group>{WORDS}<svg><title/><svg><text>no</text></svg><style/><text>no</text></svg><select-box>{WORDS}
     </select-box><button>{WORDS}<template><p>no</p></template><button>no</button>{WORDS}<math/><script src=a />{WORDS}
     <style>no</style ><script-x>{WORDS}</script-x><script>no</article>""": (WORDS * 8).strip(),
+    f'<body class="single has-sidebar"><p>{WORDS * 3}</p><p>{WORDS * 3}</p></body>': (WORDS * 6).strip(),
+    f'<article>{WORDS}</article><section id="comments"><article>{WORDS}</article></section>': WORDS.strip(),
+    f'<main>{WORDS}</main><footer><div class="text">Copyright notice {WORDS}</div></footer>': WORDS.strip(),
+    f'<nav><div class="main"><a href=/>Shop</a></div></nav><p>{WORDS * 3}</p><p>{WORDS * 4}</p>': (WORDS * 7).strip(),
+    f'<article>na<span class="hl">me</span> {WORDS}<span class="ad">no</span></article>': f"name {WORDS}".strip(),
     "": "",
     None: "",
     "<p": "",
