@@ -7,9 +7,7 @@ from them. It grows with time, not with the number of readings.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.constants import SILVER_SCHEMA
@@ -49,29 +47,6 @@ def read_summary(spark: SparkSession, summary: str) -> DataFrame:
     return spark.read.schema(SUMMARY).parquet(summary)
 
 
-def _ranked(values: np.ndarray, counts: np.ndarray) -> list[int]:
-    """Total, median and 95th percentile of ascending ``values`` that occur ``counts`` times."""
-    upto = np.cumsum(counts)
-    total = int(upto[-1])
-    return [total, *(int(values[np.searchsorted(upto, -(-total * p // 100))]) for p in (50, 95))]
-
-
-def _one_day(rows: pd.DataFrame) -> pd.DataFrame:
-    """Percentiles of each minute. Rows without a minute sum up all days before."""
-    values, place = np.unique(rows["latency_s"].to_numpy(), return_inverse=True)
-    so_far, out = np.zeros(len(values), np.int64), []
-    earlier = rows["minute_start"].isna().to_numpy()
-    counts = rows["n"].to_numpy()
-    np.add.at(so_far, place[earlier], counts[earlier])
-    for minute, at in sorted(rows[~earlier].groupby("minute_start").indices.items()):
-        at = np.flatnonzero(~earlier)[at]
-        own = np.zeros(len(values), np.int64)
-        np.add.at(own, place[at], counts[at])
-        so_far += own
-        out.append([minute, *_ranked(values, own), *_ranked(values, so_far)])
-    return pd.DataFrame(out, columns=[x.split()[0] for x in HISTORY.split(", ")])
-
-
 def latency_history(summary: DataFrame) -> DataFrame:
     """Per ingestion minute the latency percentiles of that minute and of all
     history up to its end. Days are worked out side by side, each from the sum of
@@ -85,8 +60,30 @@ def latency_history(summary: DataFrame) -> DataFrame:
     later = F.explode(F.sequence(F.date_add("day", 1), F.lit(last))).alias("day")
     before = days.select(later, "latency_s", "n").groupBy("day", "latency_s").agg(F.sum("n").alias("n"))
     before = before.join(minutes.select("day").distinct(), "day", "left_semi")
-    both = minutes.unionByName(before.withColumn("minute_start", F.lit(None).cast("timestamp")))
-    return both.groupBy("day").applyInPandas(lambda rows: _one_day(rows), HISTORY)
+    # Per minute a row for each latency known by that day: time times distinct seconds.
+    values = minutes.select("day", "latency_s").union(before.select("day", "latency_s")).distinct()
+    cells = (
+        minutes.select("day", "minute_start").distinct().join(values, "day")
+        .join(minutes, ["day", "minute_start", "latency_s"], "left")
+        .join(before.withColumnRenamed("n", "n_before"), ["day", "latency_s"], "left")
+        .select("day", "minute_start", "latency_s", *[F.coalesce(x, F.lit(0)).alias(x) for x in ("n", "n_before")])
+    )
+    same_latency = Window.partitionBy("day", "latency_s").orderBy("minute_start")
+    cells = cells.withColumn("so_far", F.col("n_before") + F.sum("n").over(same_latency))
+    upward = Window.partitionBy("minute_start").orderBy("latency_s")
+    cells = cells.withColumns({"upto": F.sum("n").over(upward), "upto_so_far": F.sum("so_far").over(upward)})
+    whole = Window.partitionBy("minute_start")
+    cells = cells.withColumns({"n_rows": F.max("upto").over(whole), "n_rows_so_far": F.max("upto_so_far").over(whole)})
+
+    def percentile(p: int, suffix: str) -> Column:
+        """The latency at rank p n / 100, rounded up to a whole rank."""
+        reached = F.col(f"upto{suffix}") * 100 >= F.col(f"n_rows{suffix}") * p
+        return F.min(F.when(reached, F.col("latency_s"))).alias(f"p{p}{suffix}_s")
+
+    return cells.groupBy("minute_start").agg(
+        F.max("n_rows").alias("n_rows"), percentile(50, ""), percentile(95, ""),
+        F.max("n_rows_so_far").alias("n_rows_so_far"), percentile(50, "_so_far"), percentile(95, "_so_far"),
+    )
 
 
 def dash_freshness(silver: DataFrame, summary: DataFrame, as_of: AsOf = None, minutes: int = 5) -> DataFrame:
