@@ -83,19 +83,13 @@ def judge_rows(
     )
     # Every commit gets a watermark, even one holding only invalid rows.
     marks = commit_watermarks(typed, delay_s, prior_max).select(COMMIT, "watermark")
-    with_marks = typed.join(marks, COMMIT, "left")
-    valid = with_marks.where(F.col("valid")).withColumn(
-        "late", F.coalesce(F.col("event_time") <= F.col("watermark"), F.lit(False))
-    )
-    key = Window.partitionBy("device_id", "event_time").orderBy(*first_copy_order())
-    judged = valid.withColumn("first_copy", F.row_number().over(key) == 1)
-    # Invalid rows skip the key window: their NULL keys would all meet in one task.
-    invalid = (
-        with_marks.where(~F.col("valid"))
-        .withColumn("late", F.lit(False))
-        .withColumn("first_copy", F.lit(False))
-    )
-    return judged.unionByName(invalid)
+    late = F.coalesce(F.col("valid") & (F.col("event_time") <= F.col("watermark")), F.lit(False))
+    judged = typed.join(marks, COMMIT, "left").withColumn("late", late)
+    # Invalid rows have no key to compare; a hash keeps them from meeting in one task.
+    spread = F.when(~F.col("valid"), F.xxhash64(COMMIT, "device_id", "site", "reading_value"))
+    judged = judged.withColumn("_spread", spread)
+    key = Window.partitionBy("valid", "device_id", "event_time", "_spread").orderBy(*first_copy_order())
+    return judged.withColumn("first_copy", F.col("valid") & (F.row_number().over(key) == 1)).drop("_spread")
 
 
 def stream_silver_rows(judged: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark import StorageLevel
@@ -56,6 +56,7 @@ SILVER_TABLE_SCHEMA = T.StructType(SILVER_SCHEMA.fields + [T.StructField("batch_
 STATE_SCHEMA = (
     "newest bigint, last_commit timestamp, newest_before_last bigint, live array<struct<batch_id: bigint, newest: bigint>>"
 )
+PROGRESS_SCHEMA = "batch_id bigint, n_rows bigint, n_invalid bigint, n_late bigint, n_added bigint, first_watermark timestamp"
 
 
 @dataclass(frozen=True)
@@ -93,10 +94,6 @@ class PipelineLayout:
     def staging(self) -> str:
         return f"{self.root}/staging"
 
-    @property
-    def silver_state(self) -> str:
-        return f"{self.checkpoint('silver')}/commit_state"
-
     @property
     def silver_progress(self) -> str:
         return f"{self.checkpoint('silver')}/progress"
@@ -104,7 +101,8 @@ class PipelineLayout:
 
 @dataclass(frozen=True)
 class SilverState:
-    """What the silver stream remembers between micro-batches, in one row.
+    """What the silver stream remembers between micro-batches. It stands in the
+    progress row of each.
 
     ``newest`` is the largest event time so far in epoch microseconds, and
     ``newest_before_last`` the largest before ``last_commit``: a commit that goes
@@ -144,15 +142,17 @@ class SilverBatch:
         self.catalog_table = catalog_table
         self.delay_s = delay_s
         self.rules = rules
+        self._latest = (-1, SilverState())  # the last batch done here and the state after it
 
-    def _state_dir(self, batch_id: int) -> str:
-        return f"{self.layout.silver_state}/version={batch_id}"
+    def _progress_dir(self, batch_id: int) -> str:
+        return f"{self.layout.silver_progress}/batch_id={batch_id}"
 
     def _prior_state(self, spark: SparkSession, batch_id: int) -> SilverState:
-        """State after the batch before this one."""
-        if not batch_id:
-            return SilverState()
-        row = spark.read.schema(STATE_SCHEMA).parquet(self._state_dir(batch_id - 1)).first()
+        """State after the batch before this one, read only after a restart."""
+        known, state = self._latest
+        if known == batch_id - 1:
+            return state
+        row = spark.read.schema(STATE_SCHEMA).parquet(self._progress_dir(batch_id - 1)).first()
         return SilverState(row.newest, row.last_commit, row.newest_before_last, tuple(map(tuple, row.live)))
 
     def _known_keys(self, spark: SparkSession, state: SilverState) -> DataFrame:
@@ -166,8 +166,8 @@ class SilverBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        out_dir, state_dir = f"{self.layout.silver}/batch_id={batch_id}", self._state_dir(batch_id)
-        if storage.exists(spark, state_dir):
+        out_dir, progress_dir = f"{self.layout.silver}/batch_id={batch_id}", self._progress_dir(batch_id)
+        if storage.exists(spark, progress_dir):
             return  # replay of a batch that already completed
 
         state = self._prior_state(spark, batch_id)
@@ -178,25 +178,23 @@ class SilverBatch:
         judged = cw.judge_rows(batch, self.delay_s, self.rules, prior_max=state.prior())
         judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
         micros = F.unix_micros("event_time")
-        last = judged.agg(F.max(cw.COMMIT)).first()[0]
-        if last is None:
-            last = state.last_commit
+        delay = self.delay_s * 1_000_000
+        on_time = F.col("first_copy") & ~F.col("late")
+        # Up to here the gold streams may have closed the windows of a commit seen in part.
+        behind = F.lit(False) if state.newest is None else micros <= state.newest - delay
         stats = judged.agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_if(~F.col("valid")).alias("n_invalid"),
             F.count_if(F.col("valid") & F.col("late")).alias("n_late"),
+            F.count_if(on_time & behind).alias("n_behind"),
             F.min("watermark").alias("first_watermark"),
-            F.min(cw.COMMIT).alias("first_commit"),
+            F.max(cw.COMMIT).alias("last_commit"),
             F.max(F.when(F.col("valid"), micros)).alias("newest"),
-            F.max(F.when(F.col("valid") & (F.col(cw.COMMIT) < F.lit(last)), micros)).alias("newest_before_last"),
+            (F.unix_micros(F.max_by("watermark", cw.COMMIT)) + delay).alias("newest_before_last"),
         ).first()
-        candidates = judged.where(F.col("first_copy") & ~F.col("late"))
-        added = candidates.join(self._known_keys(spark, state), ["device_id", "event_time"], "left_anti")
+        added = judged.where(on_time).join(self._known_keys(spark, state), ["device_id", "event_time"], "left_anti")
         added = added.select(*SILVER_COLUMNS)
-        if state.newest is not None and stats.first_commit == state.last_commit:
-            # The gold streams have already seen a part of this commit, and may have
-            # closed windows that its other rows belong to.
-            behind = micros <= state.newest - self.delay_s * 1_000_000
+        if stats.n_behind:
             storage.publish(spark, added.where(behind), f"{self.layout.set_aside(BEHIND)}/batch_id={batch_id}", self.layout.staging)
             added = added.where(~behind)
         if stats.n_late:
@@ -208,23 +206,26 @@ class SilverBatch:
             spark.sql(f"ALTER TABLE {self.catalog_table} ADD IF NOT EXISTS PARTITION (batch_id={batch_id})")
 
         kept = spark.read.schema(SILVER_SCHEMA).parquet(out_dir).agg(F.count("*"), F.max(micros)).first()
+        state = self._next_state(state, stats, [(batch_id, kept[1])] if kept[0] else [])
         counts = rule_counts.get
-        rules = ", ".join(f"{k} bigint" for k in counts)
         progress = spark.createDataFrame(
-            [(batch_id, stats.n_rows, stats.n_invalid, stats.n_late, kept[0], stats.first_watermark, *counts.values())],
-            "batch_id bigint, n_rows bigint, n_invalid bigint, n_late bigint, n_added bigint, "
-            f"first_watermark timestamp, {rules}",
+            [
+                (batch_id, stats.n_rows, stats.n_invalid, stats.n_late, kept[0], stats.first_watermark)
+                + (*counts.values(), state.newest, state.last_commit, state.newest_before_last, list(state.live))
+            ],
+            ", ".join([PROGRESS_SCHEMA, *(f"{rule} bigint" for rule in counts), STATE_SCHEMA]),
         )
-        storage.publish(spark, progress.coalesce(1), f"{self.layout.silver_progress}/batch_id={batch_id}", self.layout.staging)
+        storage.publish(spark, progress.coalesce(1), progress_dir, self.layout.staging)
+        self._latest = (batch_id, state)
 
+    def _next_state(self, state: SilverState, stats: Row, added: list[tuple[int, int]]) -> SilverState:
+        """State after a batch with these ``stats``, which ``added`` readings to silver or none."""
         largest = lambda *values: max((x for x in values if x is not None), default=None)
-        continued = last == state.last_commit
-        before = state.newest_before_last if continued else largest(state.newest, stats.newest_before_last)
+        last = stats.last_commit or state.last_commit
+        before = state.newest_before_last if last == state.last_commit else largest(state.newest, stats.newest_before_last)
         horizon = None if before is None else before - self.delay_s * 1_000_000
-        live = [*state.live, *([(batch_id, kept[1])] if kept[0] else [])]
-        live = [x for x in live if horizon is None or x[1] > horizon]
-        after = spark.createDataFrame([(largest(state.newest, stats.newest), last, before, live)], STATE_SCHEMA)
-        storage.publish(spark, after.coalesce(1), state_dir, self.layout.staging)
+        live = [x for x in (*state.live, *added) if horizon is None or x[1] > horizon]
+        return SilverState(largest(state.newest, stats.newest), last, before, tuple(live))
 
 
 def read_bronze_stream(

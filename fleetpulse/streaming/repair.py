@@ -86,7 +86,7 @@ def add_readings(spark: SparkSession, layout: PipelineLayout, kind: str, schema:
     # Per-minute rows to look at: those of new readings, and those that were open last time.
     left_open = _rows(spark, f"{work}/open/batch_id={_repair_id(before, kind)}")
     touched = new.union(left_open)
-    limit = spark.read.parquet(layout.silver_state).agg(F.max("newest")).first()[0] - WATERMARK_DELAY_S * 1_000_000
+    limit = spark.read.parquet(layout.silver_progress).agg(F.max("newest")).first()[0] - WATERMARK_DELAY_S * 1_000_000
     minute = 60_000_000
     closed = F.floor(F.unix_micros("event_time") / minute) * minute + minute <= limit
     save(touched.where(~closed), f"{work}/open/batch_id={number}")
