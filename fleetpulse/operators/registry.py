@@ -8,9 +8,10 @@ nothing here assumes the registry is small."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.constants import DRIFT_PERIOD_S
 from fleetpulse.functions import whole_seconds_between
 from fleetpulse.functions.readings import AsOf, as_of_column
 
@@ -85,3 +86,32 @@ def registry_mismatch(fleet: DataFrame, silver: DataFrame) -> DataFrame:
         F.sum(F.when(_mismatch("unit"), n).otherwise(0)).alias("n_unit_mismatch"),
     )
     return agg.where("n_site_mismatch + n_type_mismatch + n_unit_mismatch > 0")
+
+
+def device_calibration(fleet: DataFrame, silver: DataFrame, min_peers: int = 3) -> DataFrame:
+    """How far each registered device reads above or below its peers, the devices
+    of its site and type.
+
+    A device's level is its median reading in one drift period, so the drift that all
+    share cancels out. ``peer_offset`` is the median distance from the peers' median
+    level over the ``n_windows`` periods in which at least ``min_peers`` devices
+    reported, the device included; NULL if there are none."""
+    device = ["device_id", "site", "sensor_type"]
+    finite = F.abs("reading_value") < float("inf")  # NaN counts as larger
+    period = F.window("event_time", f"{int(DRIFT_PERIOD_S)} seconds").start.alias("period")
+    levels = (
+        silver.where(finite)
+        .groupBy(*device, period)
+        .agg(F.median("reading_value").alias("level"))
+        .join(fleet.select(*device), device, "left_semi")
+    )
+    peers = Window.partitionBy("site", "sensor_type", "period")
+    offsets = levels.select(
+        *device, (F.col("level") - F.median("level").over(peers)).alias("offset"), F.count("*").over(peers).alias("n_peers")
+    )
+    found = offsets.where(F.col("n_peers") >= min_peers).groupBy(*device).agg(
+        F.count("*").alias("n"), F.median("offset").alias("peer_offset")
+    )
+    return fleet.select(*device).join(found, device, "left").select(
+        *device, F.coalesce("n", F.lit(0)).cast("bigint").alias("n_windows"), "peer_offset"
+    )

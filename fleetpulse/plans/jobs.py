@@ -203,6 +203,10 @@ def registry_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return registry.registry_mismatch(read_fleet(_session(spark), folder), silver_rows(spark, folder))
 
 
+def device_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.device_calibration(read_fleet(_session(spark), folder), silver_rows(spark, folder))
+
+
 # --- distributions and breakdowns ----------------------------------------------
 
 

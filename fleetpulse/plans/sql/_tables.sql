@@ -68,6 +68,13 @@ stream_silver AS (
            (epoch_us(committed_at) - epoch_us(event_time)) / 1000.0 AS ingest_lag_ms
     FROM judged WHERE rn = 1 AND NOT late
 ),
+levels AS (
+    SELECT s.device_id, s.site, s.sensor_type, time_bucket(INTERVAL 5 MINUTE, s.event_time) AS period,
+           median(s.reading_value) AS level
+    FROM silver s JOIN device_fleet f USING (device_id, site, sensor_type)
+    WHERE isfinite(s.reading_value)
+    GROUP BY ALL
+),
 site_minutes AS (
     SELECT DISTINCT site, date_trunc('minute', make_timestamp(trunc(event_time * 1000000)::BIGINT)) AS minute
     FROM (SELECT device_id, site, event_time::VARCHAR::DOUBLE AS event_time
