@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetpulse.constants import READING_FIELDS
 from fleetpulse.functions import is_anomaly
 from fleetpulse.functions.readings import AsOf
 from fleetpulse.operators import commit_watermark as cw
@@ -368,19 +369,30 @@ def landing_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return landing_ops.landing_duplicates(read_landing(_session(spark), folder))
 
 
-def landing_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream ``<folder>/landing_records.parquet`` through validation into a
-    fresh bronze table and return the accepted rows."""
-    from fleetpulse.constants import READING_FIELDS
+def _landed(spark: SparkSession, folder: str, name: str):
+    """Stream ``<folder>/landing_records.parquet`` into fresh bronze and quarantine tables."""
     from fleetpulse.streaming import ingest
 
-    layout = ingest.IngestLayout(new_run_folder(_session(spark), "landing_to_bronze"))
+    layout = ingest.IngestLayout(new_run_folder(_session(spark), name))
     ingest.create_ingest_tables(spark, layout, written.SCHEMA)
     source = ingest.read_landing_stream(spark, folder, glob="landing_records.parquet")
     ingest.start_ingest(source, layout, "availableNow").awaitTermination()
+    return ingest, layout
+
+
+def landing_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the landed records, append the sound ones to bronze and return them."""
+    ingest, layout = _landed(spark, folder, "landing_to_bronze")
     return ingest.read_bronze_table(spark, layout).select("record_id", *READING_FIELDS)
 
 
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in the landed records, then mend quarantined ones and add them to bronze.
+    Returns the mended records."""
+    ingest, layout = _landed(spark, folder, "quarantine_replay")
+    return ingest.replay_quarantine(spark, layout)
+
+
 def landing_to_gold_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``<folder>/landing_records.parquet`` through bronze and silver into both
     gold tables, and return the per-minute one."""

@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.constants import READING_FIELDS, REQUIRED_FIELDS, STRING_FIELDS
+from fleetpulse.constants import NUMBER_FIELDS, READING_FIELDS, REQUIRED_FIELDS, STRING_FIELDS
 
 MALFORMED = "malformed"
 MISSING_REQUIRED = "missing_required"
 UNKNOWN_FIELD = "unknown_field"
 
 _END = "~end~"
+_JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
@@ -114,6 +115,19 @@ def ingest_validate(landing: DataFrame) -> DataFrame:
     return validate_records(landing).select("record_id", "reason")
 
 
+def mend_records(rejected: DataFrame) -> DataFrame:
+    """Rejected records with the ``reason`` they were rejected for, the reason that is
+    ``left`` once their form is mended (NULL: none) and their reading fields. Unknown keys are
+    left out, and a number given as a string counts if the whole string is one JSON number."""
+    df = parse_records(rejected)
+    for field in NUMBER_FIELDS:
+        text = F.when(F.col(f"_t_{field}") == "STRING", F.variant_get(F.col("_v"), f"$.{field}", "string"))
+        number = F.schema_of_variant(F.try_parse_json(F.when(text.rlike(_JSON_NUMBER), text)))
+        df = df.withColumn(f"_t_{field}", F.coalesce(number, F.col(f"_t_{field}")))
+    df = df.withColumn("_keys", F.array_intersect("_keys", F.array(*[F.lit(x) for x in READING_FIELDS])))
+    return df.select("record_id", "landed_at", "reason", reject_reason().alias("left"), *reading_columns())
+
+
 def reject_summary(landing: DataFrame) -> DataFrame:
     """Records per verdict with the files and landing times each verdict spans.
 

@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.constants import LANDING_SCHEMA, READING_FIELDS
-from fleetpulse.sources.landing import validate_records
+from fleetpulse.sources.landing import mend_records, validate_records
 from fleetpulse.sources.tables import BRONZE_TABLE, QUARANTINE_TABLE, point_table
 from fleetpulse.streaming import pipeline, storage
 
@@ -117,5 +117,43 @@ def read_bronze_table(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     return spark.read.parquet(layout.bronze).select("record_id", *READING_FIELDS, "committed_at")
 
 
+def _rejected(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    return spark.read.parquet(layout.quarantine).select("record_id", "landed_at", "body", "reason", "quarantined_at")
+
+
+def _replays(spark: SparkSession, layout: IngestLayout) -> list[int]:
+    """Partitions of the bronze table that hold mended records."""
+    return sorted(x for x in storage.batch_ids(spark, layout.bronze) if x < 0)
+
+
 def read_quarantine(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    return spark.read.parquet(layout.quarantine).select("record_id", "body", "reason", "quarantined_at")
+    """Rejected records that no replay has brought into the bronze table."""
+    rows = _rejected(spark, layout)
+    replays = [f"{layout.bronze}/batch_id={x}" for x in _replays(spark, layout)]
+    if replays:
+        rows = rows.join(spark.read.parquet(*replays).select("record_id"), "record_id", "left_anti")
+    return rows
+
+
+def replay_quarantine(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    """Mend quarantined records whose fault is only in their form, and append them to
+    the bronze table. Returns them with the ``reason`` they had been rejected for.
+
+    Appearing in bronze takes a record out of quarantine, so one step does both and a
+    replay that is cut short changes nothing. Mended readings keep the commit of their
+    landing time. The silver stream sets aside those behind its watermark, and the repair of
+    late data adds them. Run one replay at a time."""
+    number = min(_replays(spark, layout), default=0) - 1
+    target = f"{layout.bronze}/batch_id={number}"
+    # Kept before it is filtered, so that each body is parsed once.
+    judged = mend_records(read_quarantine(spark, layout)).withColumn("committed_at", commit_time())
+    judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+    mended = judged.where(F.col("left").isNull())
+    if mended.isEmpty():
+        judged.unpersist()
+        return spark.createDataFrame([], mended.select("record_id", "reason", *READING_FIELDS).schema)
+    accepted = mended.select("record_id", *READING_FIELDS, "committed_at")
+    storage.publish(spark, accepted, target, f"{layout.root}/staging")
+    judged.unpersist()
+    reasons = _rejected(spark, layout).select("record_id", "reason")
+    return spark.read.parquet(target).join(reasons, "record_id").select("record_id", "reason", *READING_FIELDS)
