@@ -23,6 +23,8 @@ from fleetpulse.session import apply_defaults, new_run_folder
 from fleetpulse.sources import landing as landing_ops
 from fleetpulse.sources.tables import (
     ANOMALIES_TABLE,
+    BRONZE,
+    LANDING,
     MINUTE_AGG_TABLE,
     REMOTE,
     SILVER_TABLE,
@@ -31,6 +33,7 @@ from fleetpulse.sources.tables import (
     read_fleet,
     read_landing,
     read_table,
+    stream_path,
 )
 
 AS_OF_SETTING = "fleetpulse.as_of"
@@ -284,18 +287,18 @@ def _drained(
     name: str,
     gold_tables: tuple[str, ...] = (MINUTE_AGG_TABLE, ANOMALIES_TABLE),
     root: str | None = None,
-    files_per_batch: int = 64,
 ):
     """Run the continuous job over ``<folder>/sensor_bronze.parquet`` until its input
     is used up, and let the catalog tables name what it wrote. With the ``root`` of
-    an earlier run it resumes from there."""
+    an earlier run it resumes from there. The files of a table are in no order, so
+    one micro-batch takes them all and finds the commits' order itself."""
     from fleetpulse.streaming import pipeline
 
     layout = pipeline.PipelineLayout(root or new_run_folder(_session(spark), name))
     pipeline.ensure_tables(spark, layout)
     for table in (SILVER_TABLE, *gold_tables):
         point_table(spark, written.SCHEMA, table, layout.table(table))
-    bronze = pipeline.read_bronze_stream(spark, folder, "sensor_bronze.parquet", files_per_batch)
+    bronze = pipeline.read_bronze_stream(spark, stream_path(folder, BRONZE))
     pipeline.run_pipeline(spark, bronze, layout, "availableNow", written.SCHEMA, gold_tables)
     return pipeline, layout
 
@@ -375,7 +378,7 @@ def _landed(spark: SparkSession, folder: str, name: str):
 
     layout = ingest.IngestLayout(new_run_folder(_session(spark), name))
     ingest.create_ingest_tables(spark, layout, written.SCHEMA)
-    source = ingest.read_landing_stream(spark, folder, glob="landing_records.parquet")
+    source = ingest.read_landing_stream(spark, stream_path(folder, LANDING))
     ingest.start_ingest(source, layout, "availableNow").awaitTermination()
     return ingest, layout
 
@@ -404,6 +407,6 @@ def landing_to_gold_stream(spark: SparkSession, folder: str) -> DataFrame:
     ingest.create_ingest_tables(spark, ingest.IngestLayout(root), written.SCHEMA)
     for table in (SILVER_TABLE, MINUTE_AGG_TABLE, ANOMALIES_TABLE):
         point_table(spark, written.SCHEMA, table, layout.table(table))
-    landing = ingest.read_landing_stream(spark, folder, glob="landing_records.parquet")
+    landing = ingest.read_landing_stream(spark, stream_path(folder, LANDING))
     ingest.run_from_landing(spark, landing, root, "availableNow", written.SCHEMA)
     return pipeline.read_minute_agg(spark, layout)

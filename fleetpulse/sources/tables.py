@@ -23,6 +23,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """Path by which a stream reads one raw table. The table is one file or a folder of
+    files; a stream takes both only if its path is a pattern."""
+    return f"{folder.rstrip('/')}/{name}.{{parquet}}"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch read of one raw table with its declared schema."""
     reader = spark.read

@@ -15,14 +15,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark import StorageLevel
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.constants import LANDING_SCHEMA, READING_FIELDS
+from fleetpulse.constants import BRONZE_SCHEMA, LANDING_SCHEMA, READING_FIELDS
 from fleetpulse.sources.landing import mend_records, validate_records
 from fleetpulse.sources.tables import BRONZE_TABLE, QUARANTINE_TABLE, point_table
 from fleetpulse.streaming import pipeline, storage
 
+LANDED_BRONZE_SCHEMA = T.StructType([LANDING_SCHEMA["record_id"], *(BRONZE_SCHEMA[x] for x in (*READING_FIELDS, "committed_at"))])
+
 
 @dataclass(frozen=True)
 class IngestLayout:
@@ -114,7 +117,7 @@ def run_from_landing(
 
 
 def read_bronze_table(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    return spark.read.parquet(layout.bronze).select("record_id", *READING_FIELDS, "committed_at")
+    return spark.read.schema(LANDED_BRONZE_SCHEMA).parquet(layout.bronze)
 
 
 def _rejected(spark: SparkSession, layout: IngestLayout) -> DataFrame:
