@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.constants import BRONZE_SCHEMA, LANDING_SCHEMA, READING_FIELDS
 from fleetpulse.sources.landing import mend_records, validate_records
-from fleetpulse.sources.tables import BRONZE_TABLE, QUARANTINE_TABLE, point_table
+from fleetpulse.sources.tables import BRONZE_TABLE, QUARANTINE_TABLE, TABLE_DDL, point_table
 from fleetpulse.streaming import pipeline, storage
 
 LANDED_BRONZE_SCHEMA = T.StructType([LANDING_SCHEMA["record_id"], *(BRONZE_SCHEMA[x] for x in (*READING_FIELDS, "committed_at"))])
@@ -121,7 +121,8 @@ def read_bronze_table(spark: SparkSession, layout: IngestLayout) -> DataFrame:
 
 
 def _rejected(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    return spark.read.parquet(layout.quarantine).select("record_id", "landed_at", "body", "reason", "quarantined_at")
+    rows = spark.read.schema(TABLE_DDL[QUARANTINE_TABLE][0]).parquet(layout.quarantine)
+    return rows.select("record_id", "landed_at", "body", "reason", "quarantined_at")
 
 
 def _replays(spark: SparkSession, layout: IngestLayout) -> list[int]:
