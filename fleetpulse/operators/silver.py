@@ -36,13 +36,22 @@ def first_copy_order() -> list[Column]:
 def keep_first_copy(df: DataFrame, keys: tuple[str, ...] = ("device_id", "event_time")) -> DataFrame:
     """One row per key: the copy with the earliest ``ingestion_time``.
 
-    One hash shuffle on the key; ``row_number() == 1`` lets Spark insert a
-    partial group limit before the shuffle. The key includes the event time,
+    One hash shuffle on the key. It comes first: left to itself, Spark would sort
+    every input split before the shuffle to drop a few copies early, and a split
+    holds many millions of readings. The key includes the event time,
     so a device sending a third of all rows still spreads over partitions."""
+    df = df.repartition(*keys)
     w = Window.partitionBy(*keys).orderBy(*first_copy_order())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def first_readings(typed: DataFrame) -> DataFrame:
+    """Silver rows: the first copy of each typed reading. The lag follows from the
+    times, so it is worked out after the shuffle instead of moving through it."""
+    kept = keep_first_copy(typed.select(*(x for x in SILVER_COLUMNS if x != "ingest_lag_ms")))
+    return kept.withColumn("ingest_lag_ms", lag_ms("ingestion_time", "event_time")).select(*SILVER_COLUMNS)
+
+
 def clean_readings(
     bronze: DataFrame,
     clock: str | Column = "committed_at",
@@ -51,7 +60,7 @@ def clean_readings(
     """Silver rows from a batch bronze DataFrame (``readings_clean``)."""
     valid = apply_drop_rules(bronze, rules)
     typed = typed_readings(valid, clock)
-    return keep_first_copy(typed).select(*SILVER_COLUMNS)
+    return first_readings(typed)
 
 
 def typed_valid(bronze: DataFrame) -> DataFrame:
