@@ -65,6 +65,20 @@ def commit_watermarks(
     )
 
 
+def typed_rows(bronze: DataFrame, rules: tuple[Rule, ...] = SILVER_RULES) -> DataFrame:
+    """Every bronze row with typed silver columns and ``valid`` (passes the drop rules).
+    Only valid rows have an event time."""
+    typed = typed_readings(bronze.withColumn("valid", passes_drop_rules(rules)), COMMIT)
+    return typed.withColumn("event_time", F.when(F.col("valid"), F.col("event_time")))
+
+
+def mark_late(typed: DataFrame, marks: DataFrame) -> DataFrame:
+    """Typed rows with the ``watermark`` of their commit and ``late``. Every commit has
+    one in ``marks``, even one holding only invalid rows."""
+    late = F.coalesce(F.col("valid") & (F.col("event_time") <= F.col("watermark")), F.lit(False))
+    return typed.join(marks.select(COMMIT, "watermark"), COMMIT, "left").withColumn("late", late)
+
+
 def judge_rows(
     bronze: DataFrame,
     delay_s: int = WATERMARK_DELAY_S,
@@ -77,14 +91,8 @@ def judge_rows(
     ``watermark`` (of the row's commit), ``late`` and ``first_copy`` (the
     earliest-committed valid copy of its key, which silver keeps unless it is
     late; later copies are late too, since the watermark never falls)."""
-    marked = bronze.withColumn("valid", passes_drop_rules(rules))
-    typed = typed_readings(marked, COMMIT).withColumn(
-        "event_time", F.when(F.col("valid"), F.col("event_time"))
-    )
-    # Every commit gets a watermark, even one holding only invalid rows.
-    marks = commit_watermarks(typed, delay_s, prior_max).select(COMMIT, "watermark")
-    late = F.coalesce(F.col("valid") & (F.col("event_time") <= F.col("watermark")), F.lit(False))
-    judged = typed.join(marks, COMMIT, "left").withColumn("late", late)
+    typed = typed_rows(bronze, rules)
+    judged = mark_late(typed, commit_watermarks(typed, delay_s, prior_max))
     # Invalid rows have no key to compare; a hash keeps them from meeting in one task.
     spread = F.when(~F.col("valid"), F.xxhash64(COMMIT, "device_id", "site", "reading_value"))
     judged = judged.withColumn("_spread", spread)

@@ -33,7 +33,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark import StorageLevel
 
 from fleetpulse.constants import (
     ANOMALY_SCHEMA,
@@ -47,6 +46,7 @@ from fleetpulse.constants import (
 from fleetpulse.operators import commit_watermark as cw
 from fleetpulse.operators import gold
 from fleetpulse.operators.expectations import SILVER_RULES, Rule, rule_metric_columns
+from fleetpulse.operators.silver import first_readings
 from fleetpulse.sources.tables import ANOMALIES_TABLE, MINUTE_AGG_TABLE, SILVER_TABLE, create_tables
 from fleetpulse.streaming import storage
 from pyspark.sql import types as T
@@ -158,11 +158,11 @@ class SilverBatch:
     def _known_keys(self, spark: SparkSession, state: SilverState) -> DataFrame:
         """Keys that an on-time copy may still repeat."""
         paths = [f"{self.layout.silver}/batch_id={batch}" for batch, _ in state.live]
-        rows = spark.read.schema(SILVER_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], SILVER_SCHEMA)
-        known = rows.select("device_id", "event_time")
+        known = spark.read.schema(SILVER_SCHEMA).parquet(*paths).select("device_id", "event_time")
         if state.newest_before_last is None:
             return known
-        return known.where(F.unix_micros("event_time") > state.newest_before_last - self.delay_s * 1_000_000)
+        horizon = F.lit(state.newest_before_last - self.delay_s * 1_000_000)
+        return known.where(F.col("event_time") > F.timestamp_micros(horizon))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -174,12 +174,13 @@ class SilverBatch:
         # Pass and fail counts of the quality rules, collected by the first action on the batch.
         rule_counts = Observation(f"silver_rules_{batch_id}")
         batch = batch.observe(rule_counts, *rule_metric_columns(self.rules))
-        # Read twice below; kept for the batch and recomputable from the source if lost.
-        judged = cw.judge_rows(batch, self.delay_s, self.rules, prior_max=state.prior())
-        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+        typed = cw.typed_rows(batch, self.rules)
+        # One row a commit, kept so that Spark knows its size before it joins the readings with it.
+        marks = storage.measured(cw.commit_watermarks(typed, self.delay_s, state.prior()))
+        judged = cw.mark_late(typed, marks)
         micros = F.unix_micros("event_time")
         delay = self.delay_s * 1_000_000
-        on_time = F.col("first_copy") & ~F.col("late")
+        on_time = F.col("valid") & ~F.col("late")
         # Up to here the gold streams may have closed the windows of a commit seen in part.
         behind = F.lit(False) if state.newest is None else micros <= state.newest - delay
         stats = judged.agg(
@@ -192,7 +193,11 @@ class SilverBatch:
             F.max(F.when(F.col("valid"), micros)).alias("newest"),
             (F.unix_micros(F.max_by("watermark", cw.COMMIT)) + delay).alias("newest_before_last"),
         ).first()
-        added = judged.where(on_time).join(self._known_keys(spark, state), ["device_id", "event_time"], "left_anti")
+        # Later copies of a late reading are late too, so the first copy on time is the first of all.
+        added = first_readings(judged.where(on_time))
+        known = storage.measured(self._known_keys(spark, state)) if state.live else None
+        if known:
+            added = added.join(known, ["device_id", "event_time"], "left_anti")
         added = added.select(*SILVER_COLUMNS)
         if stats.n_behind:
             storage.publish(spark, added.where(behind), f"{self.layout.set_aside(BEHIND)}/batch_id={batch_id}", self.layout.staging)
@@ -201,7 +206,8 @@ class SilverBatch:
             late = judged.where("valid AND late").select(*SILVER_COLUMNS)
             storage.publish(spark, late, f"{self.layout.set_aside(LATE)}/batch_id={batch_id}", self.layout.staging)
         storage.publish(spark, added, out_dir, self.layout.staging)
-        judged.unpersist()
+        for kept in filter(None, (marks, known)):
+            kept.unpersist()
         if self.catalog_table:
             spark.sql(f"ALTER TABLE {self.catalog_table} ADD IF NOT EXISTS PARTITION (batch_id={batch_id})")
 

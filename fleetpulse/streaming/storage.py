@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -64,3 +65,11 @@ def publish(spark: SparkSession, frame: DataFrame, path: str, staging: str, *par
     fs.mkdirs(target.getParent())
     if not fs.rename(draft, target):
         raise OSError(f"can't move {draft} to {target}")
+
+
+def measured(frame: DataFrame) -> DataFrame:
+    """``frame``, worked out and kept until it is unpersisted. Spark then knows its size, and
+    joins a large table with it without a shuffle if it is small."""
+    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    frame.count()
+    return frame

@@ -4,6 +4,7 @@ import tempfile
 
 from fleetpulse.constants import BRONZE_SCHEMA
 from fleetpulse.operators.silver import clean_readings
+from fleetpulse.streaming import pipeline, storage
 from tests.rows import bronze
 
 
@@ -18,3 +19,26 @@ def test_input_splits_are_not_sorted(spark):
     assert found.count("Exchange ") == 1
     below_shuffle = found.split("Exchange ")[1]
     assert "Sort " not in below_shuffle and "ingest_lag_ms" not in below_shuffle
+
+
+def silver_plans(spark, monkeypatch, batches):
+    """Plans by which the silver stream writes each of these micro-batches, and its table."""
+    layout = pipeline.PipelineLayout(tempfile.mkdtemp(prefix="pipeline-", dir="/tmp"))
+    plans, publish = [], storage.publish
+
+    def noted(session, frame, path, *rest):
+        if path.startswith(layout.silver + "/"):
+            plans.append(plan(frame))
+        publish(session, frame, path, *rest)
+
+    monkeypatch.setattr(storage, "publish", noted)
+    process = pipeline.SilverBatch(layout)
+    for number, rows in enumerate(batches):
+        process(bronze(spark, rows), number)
+    return plans, pipeline.read_silver(spark, layout)
+
+
+def test_first_batch_shuffles_readings_once(spark, monkeypatch):
+    (found,), silver = silver_plans(spark, monkeypatch, [[{"t": 1.0}, {"t": 1.0, "c": 3.0}, {"t": 2.0}]])
+    assert "BroadcastHashJoin" in found and "LeftAnti" not in found
+    assert silver.count() == 2
