@@ -42,3 +42,10 @@ def test_first_batch_shuffles_readings_once(spark, monkeypatch):
     (found,), silver = silver_plans(spark, monkeypatch, [[{"t": 1.0}, {"t": 1.0, "c": 3.0}, {"t": 2.0}]])
     assert "BroadcastHashJoin" in found and "LeftAnti" not in found
     assert silver.count() == 2
+
+
+def test_next_batch_compares_with_few_known_keys(spark, monkeypatch):
+    batches = [[{"t": 1.0}, {"t": 2.0}], [{"t": 2.0, "c": 5.0}, {"t": 3.0}]]
+    (_, found), silver = silver_plans(spark, monkeypatch, batches)
+    assert any("BroadcastHashJoin" in x and "LeftAnti" in x for x in found.splitlines())
+    assert silver.count() == 3
