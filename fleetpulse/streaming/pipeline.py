@@ -52,6 +52,9 @@ from fleetpulse.streaming import storage
 from pyspark.sql import types as T
 
 LATE, BEHIND = "late", "behind"
+# Up to so many commits (three weeks of one every 2 seconds, about 50 MB) every task gets
+# the watermarks of all of them. Beyond that, Spark chooses how to join.
+FEW_COMMITS = 1_000_000
 SILVER_TABLE_SCHEMA = T.StructType(SILVER_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 STATE_SCHEMA = (
     "newest bigint, last_commit timestamp, newest_before_last bigint, live array<struct<batch_id: bigint, newest: bigint>>"
@@ -175,9 +178,9 @@ class SilverBatch:
         rule_counts = Observation(f"silver_rules_{batch_id}")
         batch = batch.observe(rule_counts, *rule_metric_columns(self.rules))
         typed = cw.typed_rows(batch, self.rules)
-        # One row a commit, kept so that Spark knows its size before it joins the readings with it.
-        marks = storage.measured(cw.commit_watermarks(typed, self.delay_s, state.prior()))
-        judged = cw.mark_late(typed, marks)
+        # One row a commit, however many readings it has: the readings needn't be shuffled to find theirs.
+        marks, n_commits = storage.measured(cw.commit_watermarks(typed, self.delay_s, state.prior()))
+        judged = cw.mark_late(typed, F.broadcast(marks) if n_commits <= FEW_COMMITS else marks)
         micros = F.unix_micros("event_time")
         delay = self.delay_s * 1_000_000
         on_time = F.col("valid") & ~F.col("late")
@@ -195,7 +198,7 @@ class SilverBatch:
         ).first()
         # Later copies of a late reading are late too, so the first copy on time is the first of all.
         added = first_readings(judged.where(on_time))
-        known = storage.measured(self._known_keys(spark, state)) if state.live else None
+        known = storage.measured(self._known_keys(spark, state))[0] if state.live else None
         if known:
             added = added.join(known, ["device_id", "event_time"], "left_anti")
         added = added.select(*SILVER_COLUMNS)

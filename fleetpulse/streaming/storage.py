@@ -67,9 +67,8 @@ def publish(spark: SparkSession, frame: DataFrame, path: str, staging: str, *par
         raise OSError(f"can't move {draft} to {target}")
 
 
-def measured(frame: DataFrame) -> DataFrame:
-    """``frame``, worked out and kept until it is unpersisted. Spark then knows its size, and
-    joins a large table with it without a shuffle if it is small."""
+def measured(frame: DataFrame) -> tuple[DataFrame, int]:
+    """``frame``, worked out and kept until it is unpersisted, and its number of rows. Spark then
+    knows its size, and joins a large table with it without a shuffle if it is small."""
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
-    frame.count()
-    return frame
+    return frame, frame.count()

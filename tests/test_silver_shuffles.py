@@ -49,3 +49,18 @@ def test_next_batch_compares_with_few_known_keys(spark, monkeypatch):
     (_, found), silver = silver_plans(spark, monkeypatch, batches)
     assert any("BroadcastHashJoin" in x and "LeftAnti" in x for x in found.splitlines())
     assert silver.count() == 3
+
+
+def test_readings_are_shuffled_once_even_if_spark_takes_no_table_for_small(spark, monkeypatch):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        batches = [[{"t": 1.0}, {"t": 2.0}], [{"t": 2.0, "c": 5.0}, {"t": 3.0}]]
+        plans, silver = silver_plans(spark, monkeypatch, batches)
+        assert silver.count() == 3
+    finally:
+        spark.conf.set(threshold, before)
+    assert not any("SortMergeJoin [committed_at" in x for x in plans)
+    # The second batch also shuffles the known keys.
+    assert [x.count("Exchange hashpartitioning(device_id") for x in plans] == [1, 2]
