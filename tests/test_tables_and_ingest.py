@@ -1,5 +1,6 @@
 """Catalog DDL is idempotent, and the landing ingest stream matches batch validation."""
 
+import random
 import tempfile
 
 from fleetpulse.plans import jobs
@@ -10,8 +11,9 @@ from fleetpulse.sources.tables import (
     create_tables,
     read_landing,
 )
-from fleetpulse.streaming import ingest
+from fleetpulse.streaming import ingest, storage
 from tests.conftest import data_dir
+from tests.rows import landing
 
 
 def test_create_twice(spark):
@@ -58,3 +60,23 @@ def test_landing_to_bronze_job(spark):
     ]
     accepted = landing_ops.ingest_validate(read_landing(spark, data_dir("sf0.001"))).where("reason IS NULL")
     assert rows.count() == accepted.count()
+
+
+def test_texts_of_accepted_records_are_not_kept(spark, monkeypatch):
+    # Made-up records, each with a long run of white space after it.
+    body = '{"device_id": "d%d", "site": "s", "sensor_type": "humidity", "reading_value": 1.5, "event_time": 1000.5}'
+    chosen = random.Random(1)
+    records = landing(spark, [body % i + "".join(chosen.choices(" \t\r\n", k=100_000)) for i in range(20)] + ["{"])
+    layout = ingest.IngestLayout(tempfile.mkdtemp(prefix="landing-", dir="/tmp"))
+    kept, publish = [], storage.publish
+
+    def noted(*args):
+        publish(*args)
+        kept.append(sum(x.memSize() + x.diskSize() for x in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+
+    before = sum(x.memSize() + x.diskSize() for x in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    monkeypatch.setattr(storage, "publish", noted)
+    ingest.IngestBatch(layout)(records, 0)
+    assert 0 < max(kept) - before < 200_000
+    assert ingest.read_bronze_table(spark, layout).count() == 20
+    assert [x.body for x in ingest.read_quarantine(spark, layout).collect()] == ["{"]
