@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from fleetpulse.operators.expectations import SILVER_RULES, Rule, apply_drop_rul
 # payload breaks ties so reruns pick the same survivor, preferring filled
 # fields over NULLs.
 _TIEBREAK = ("reading_value", "site", "sensor_type", "unit", "status")
+# A task sorts so many readings in about 200 MB of memory.
+READINGS_PER_TASK = 1_000_000
 
 
 def typed_readings(bronze: DataFrame, clock: str | Column = "committed_at") -> DataFrame:
@@ -33,22 +37,31 @@ def first_copy_order() -> list[Column]:
     return [F.col("ingestion_time").asc()] + [F.col(c).asc_nulls_last() for c in _TIEBREAK]
 
 
-def keep_first_copy(df: DataFrame, keys: tuple[str, ...] = ("device_id", "event_time")) -> DataFrame:
+def keep_first_copy(
+    df: DataFrame, keys: tuple[str, ...] = ("device_id", "event_time"), n_rows: int = 0
+) -> DataFrame:
     """One row per key: the copy with the earliest ``ingestion_time``.
 
     One hash shuffle on the key. It comes first: left to itself, Spark would sort
     every input split before the shuffle to drop a few copies early, and a split
     holds many millions of readings. The key includes the event time,
-    so a device sending a third of all rows still spreads over partitions."""
-    df = df.repartition(*keys)
+    so a device sending a third of all rows still spreads over partitions.
+
+    Give ``n_rows`` if it is known: a large table then gets more partitions than the
+    session's setting, so that no task has to spill what it sorts."""
+    tasks = math.ceil(n_rows / READINGS_PER_TASK)
+    if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        df = df.repartition(tasks, *keys)
+    else:
+        df = df.repartition(*keys)
     w = Window.partitionBy(*keys).orderBy(*first_copy_order())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def first_readings(typed: DataFrame) -> DataFrame:
+def first_readings(typed: DataFrame, n_rows: int = 0) -> DataFrame:
     """Silver rows: the first copy of each typed reading. The lag follows from the
     times, so it is worked out after the shuffle instead of moving through it."""
-    kept = keep_first_copy(typed.select(*(x for x in SILVER_COLUMNS if x != "ingest_lag_ms")))
+    kept = keep_first_copy(typed.select(*(x for x in SILVER_COLUMNS if x != "ingest_lag_ms")), n_rows=n_rows)
     return kept.withColumn("ingest_lag_ms", lag_ms("ingestion_time", "event_time")).select(*SILVER_COLUMNS)
 
 

@@ -197,7 +197,8 @@ class SilverBatch:
             (F.unix_micros(F.max_by("watermark", cw.COMMIT)) + delay).alias("newest_before_last"),
         ).first()
         # Later copies of a late reading are late too, so the first copy on time is the first of all.
-        added = first_readings(judged.where(on_time))
+        n_on_time = stats.n_rows - stats.n_invalid - stats.n_late
+        added = first_readings(judged.where(on_time), n_on_time)
         known = storage.measured(self._known_keys(spark, state))[0] if state.live else None
         if known:
             added = added.join(known, ["device_id", "event_time"], "left_anti")

@@ -1,8 +1,10 @@
 """How often and how readings are shuffled on their way to silver. All rows are made up for the tests."""
 
+import re
 import tempfile
 
 from fleetpulse.constants import BRONZE_SCHEMA
+from fleetpulse.operators import silver as silver_rows
 from fleetpulse.operators.silver import clean_readings
 from fleetpulse.streaming import pipeline, storage
 from tests.rows import bronze
@@ -64,3 +66,14 @@ def test_readings_are_shuffled_once_even_if_spark_takes_no_table_for_small(spark
     assert not any("SortMergeJoin [committed_at" in x for x in plans)
     # The second batch also shuffles the known keys.
     assert [x.count("Exchange hashpartitioning(device_id") for x in plans] == [1, 2]
+
+
+def test_large_batch_has_more_partitions_than_the_setting(spark, monkeypatch):
+    monkeypatch.setattr(silver_rows, "READINGS_PER_TASK", 2)
+    settled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    many = 2 * settled + 1
+    batches = [[{"t": float(t)} for t in range(many)], [{"t": float(many)}, {"t": float(many - 1), "c": many + 1.0}]]
+    (large, small), silver = silver_plans(spark, monkeypatch, batches)
+    parts = [re.findall(r"Exchange hashpartitioning\(device_id#\d+, event_time#\d+, (\d+)\)", x) for x in (large, small)]
+    assert parts == [[str(settled + 1)], [str(settled)]]
+    assert silver.count() == many + 1
